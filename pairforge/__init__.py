@@ -8,3 +8,11 @@ operator, so the same code runs on a laptop and on a large cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python UDFs defined in this package are shipped to executors by value, so
+# worker processes need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

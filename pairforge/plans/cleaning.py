@@ -120,8 +120,8 @@ FROM (SELECT DISTINCT teacher_model FROM t) m, {q.REASONS_VALUES}
 def rejections_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejections per experiment and reason under each experiment's own bounds.
 
-    The run-configuration table is tiny and fixed in size, so it is
-    broadcast onto the log instead of shuffling the log by experiment.
+    The run-configuration table is small; Spark's size check broadcasts it
+    onto the log rather than shuffling the log by experiment.
     """
     raw = read_table(spark, data_dir, "responses").select(
         "response_id", "experiment_id", "output", "instruction"
@@ -141,7 +141,7 @@ def rejections_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("max_instruction_words"),
         F.col("filter_refusals"),
     )
-    joined = raw.join(F.broadcast(cfg), "experiment_id")
+    joined = raw.join(cfg, "experiment_id")
     tagged = joined.select(
         "response_id",
         "experiment_id",

@@ -20,8 +20,9 @@ def strip(expr: str) -> str:
 
 
 def key(expr: str) -> str:
-    """Exact-dedup key."""
-    return f"lower({strip(expr)})"
+    """Exact-dedup key.  DuckDB lower-cases U+0130 to a bare i, while full
+    Unicode mapping gives i followed by U+0307, so that letter is mapped first."""
+    return f"lower(replace({strip(expr)}, chr(304), 'i' || chr(775)))"
 
 
 def refusal(expr: str) -> str:
