@@ -50,10 +50,16 @@ def strip_ws(c: Column | str) -> Column:
 
 
 def word_count(c: Column | str) -> Column:
-    """Number of maximal non-whitespace runs, as bigint; null counts 0."""
-    return F.coalesce(
-        F.regexp_count(_col(c), F.lit(WORD_PATTERN)).cast("bigint"), F.lit(0).cast("bigint")
-    )
+    """Number of maximal non-whitespace runs, as bigint; null counts 0.
+
+    Every whitespace character is first mapped to a plain space with
+    ``translate`` (a character table, no regex), then the text is split on
+    that single space, which takes Java's non-regex fast path.  This is
+    several times faster than counting regex matches, with equal results.
+    """
+    spaced = F.translate(_col(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    words = F.array_remove(F.split(spaced, " "), "")
+    return F.coalesce(F.size(words).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def dedup_key(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pairforge.operators.dedup import first_per_key
 from pairforge.operators.ordering import train_count
 from pairforge.operators.quality import QualityRules, rejection_counts, reject_reason
 from pairforge.plans import sql_fragments as q
-from pairforge.sources.responses import LOG_ORDER, read_responses
+from pairforge.sources.responses import LOG_ORDER
 from pairforge.sources.tables import read_table
 
 PAIR_COLUMNS = ("response_id", "instruction", "output", "source_seed", "teacher_model")
@@ -174,12 +174,17 @@ FROM (SELECT DISTINCT experiment_id FROM t) x, {q.REASONS_VALUES}
 def clean_pairs(responses: DataFrame, rules: QualityRules = QualityRules(), within: tuple[str, ...] = ()) -> DataFrame:
     """Distinct, quality-passing responses, first per exact output key in log order.
 
-    Filtering comes before dedup, so a rejected answer never displaces a good one.
+    Filtering comes before dedup, so a rejected answer never displaces a
+    good one.  The reject reason is computed in a projection below the
+    replay collapse and filtered above it, so Spark evaluates each word
+    count once per row instead of inlining it into every rule.
     """
     cols = list(dict.fromkeys([*PAIR_COLUMNS, *LOG_ORDER, *within]))
-    base = responses.select(*cols).dropDuplicates(["response_id"])
-    tagged = base.withColumn("__ow", word_count("output")).withColumn("__iw", word_count("instruction"))
-    kept = tagged.filter(reject_reason(F.col("__ow"), F.col("__iw"), F.col("output"), rules).isNull())
+    counted = responses.select(*cols, word_count("output").alias("__ow"), word_count("instruction").alias("__iw"))
+    tagged = counted.select(
+        *cols, reject_reason(F.col("__ow"), F.col("__iw"), F.col("output"), rules).alias("__reason")
+    )
+    kept = tagged.dropDuplicates(["response_id"]).filter(F.col("__reason").isNull())
     return first_per_key(kept, dedup_key("output"), list(LOG_ORDER), within=within, columns=cols)
 
 
