@@ -33,28 +33,38 @@ def _stub() -> StubBackend:
     return StubBackend()
 
 
-def planned_requests(spark: SparkSession, data_dir: str, resume: bool = True, k: int = 5) -> DataFrame:
-    """Every planned instruction with its experiment settings and messages."""
-    seeds = require_seeds(seeds_from_lines(read_table(spark, data_dir, "seed_lines")))
-    cfg = read_table(spark, data_dir, "experiments").select(
+def plan_requests(
+    seeds: DataFrame, experiments: DataFrame, done: DataFrame | None, turns: DataFrame | None
+) -> DataFrame:
+    """Resume, expand per the seed's experiment, batch, and build messages."""
+    cfg = experiments.select(
         "experiment_id", "samples_per_seed", "augment", "batch_size", "system_prompt", "teacher_model",
-        "max_tokens", "temperature",
     )
-    if resume:
-        done = completed_seeds(read_table(spark, data_dir, "pair_store"), read_table(spark, data_dir, "store_commits"))
+    if done is not None:
         seeds = seeds.join(done.withColumnRenamed("source_seed", "seed"), "seed", "left_anti")
     with_cfg = seeds.join(cfg, "experiment_id")
     kcol = F.col("samples_per_seed")
     positioned = plan_positions(with_cfg, list(SEED_ORDER), kcol, group_by=["experiment_id"])
     expanded = expand_seeds(positioned, kcol, augment=F.col("augment"))
     batched = assign_batches(expanded, F.col("batch_size"), kcol)
-    turns = example_turns(run_examples(spark, data_dir, k))
     return build_messages(batched, turns).select(
         "seed_line_id", "sample_idx", "experiment_id", "batch_id", F.col("seed").alias("source_seed"),
         "instruction", "messages", F.col("teacher_model").alias("configured_model"),
     )
 
 
+def planned_requests(spark: SparkSession, data_dir: str, resume: bool = True, k: int = 5) -> DataFrame:
+    """Every planned instruction of the seed files with its messages."""
+    seeds = require_seeds(seeds_from_lines(read_table(spark, data_dir, "seed_lines")))
+    done = (
+        completed_seeds(read_table(spark, data_dir, "pair_store"), read_table(spark, data_dir, "store_commits"))
+        if resume
+        else None
+    )
+    turns = example_turns(run_examples(spark, data_dir, k))
+    return plan_requests(seeds, read_table(spark, data_dir, "experiments"), done, turns)
+
+
 def generate_responses(
     spark: SparkSession,
     data_dir: str,
