@@ -1,11 +1,12 @@
 """Dense positions, seeded shuffles and exact-size splits without a
 single-partition window.
 
-List positions drive first-wins dedup, batches, previews and splits.  A plain
+List positions drive batches, previews and splits.  A plain
 ``row_number() over (order by ...)`` funnels every row through one task, so
-instead rows are range-partitioned on the sort key, sorted inside each
-partition, counted per partition, and the running partition offsets (one row
-per partition, a proven-small table) are broadcast back.  Per-group positions
+instead the key columns are range-partitioned on the sort key, sorted inside
+each partition and checkpointed once; rows are counted per partition, and
+the running partition offsets (one row per partition, a proven-small table)
+are broadcast back.  Per-group positions
 subtract each group's first global position, taken from a side table with at
 most ``partitions + groups`` rows, so a hot group spread over many partitions
 never lands in one task.
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairforge.functions.hashing import DEFAULT_SEED, seeded_hash
+from pairforge.session import checkpoint_root
 
 _PID = "__pf_pid"
 _LIDX = "__pf_lidx"
@@ -65,11 +67,16 @@ def with_position(
         raise ValueError("with_position needs id_cols when the frame has non-key columns")
     if any(i not in key_names for i in ids):
         raise ValueError("id_cols must be plain columns of order_by")
-    # Exactly the key columns: the range exchange below is then identical in
-    # both passes and Spark reuses it instead of shuffling twice.
+    # Only the key columns are ranked; other columns are joined back by id.
     narrow = df.select(*[F.col(g) for g in group_cols], *[e for e, k in zip(key_exprs, key_names) if k not in group_cols])
     carried = [k for k in key_names if k not in group_cols]
     keys = [F.col(g) for g in group_cols] + [F.col(k) for k in carried]
+    # The range shuffle runs once and its sorted output, with partition ids
+    # and in-partition indexes, is checkpointed to the shared checkpoint
+    # folder.  Both passes then read the same partitions: range bounds are
+    # sampled from input whose order is not stable after a shuffle, so two
+    # separate range exchanges could disagree.
+    checkpoint_root(df.sparkSession)
     ranged = (
         narrow.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -78,6 +85,7 @@ def with_position(
             _LIDX,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
         )
+        .checkpoint(eager=True)
     )
     # One row per (partition, group) slice: at most partitions + groups rows.
     per_part = ranged.groupBy(_PID, *group_cols).agg(
@@ -123,9 +131,9 @@ def with_position(
     return positions
 
 
-def shuffle_order(key_cols: Sequence[str], seed: int = DEFAULT_SEED, purpose: str = "shuffle") -> list[Column]:
+def shuffle_order(key_cols: Sequence[str], seed: int = DEFAULT_SEED, purpose: str = "shuffle") -> list[Column | str]:
     """Sort keys for a seeded random permutation, ties broken by the keys."""
-    return [seeded_hash(*key_cols, seed=seed, purpose=purpose)] + [F.col(c) for c in key_cols]
+    return [seeded_hash(*key_cols, seed=seed, purpose=purpose), *key_cols]
 
 
 def with_shuffle_position(
@@ -143,6 +151,7 @@ def with_shuffle_position(
         group_by=group_by,
         position_col=position_col,
         size_col=size_col,
+        id_cols=list(key_cols),
     )
 
 
