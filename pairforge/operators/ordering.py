@@ -46,8 +46,7 @@ def with_position(
     ``order_by`` must be a total order (end it with a unique key).  With
     ``size_col`` the group's row count is added as well.  When the frame
     carries columns beyond the keys, give its unique ``id_cols``: positions
-    are computed on the narrow key frame, whose single range exchange Spark
-    reuses for both passes, and joined back on the id.
+    are computed on the narrow key frame and joined back on the id.
     """
     n = _partitions(df, num_partitions)
     group_cols = list(group_by)

@@ -67,8 +67,7 @@ def read_seed_files(spark: SparkSession, paths: Sequence[str], experiment_id: in
     if not present:
         raise NoSeedsError("none of the listed seed files exists")
     files = (
-        spark.read.option("wholetext", True)
-        .text(present)
+        spark.read.text(present, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
