@@ -45,7 +45,7 @@ def run_incremental_generation(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         commit_id = f"incremental-{batch_id:012d}"
-        if store.is_committed(commit_id):
+        if df.isEmpty() or store.is_committed(commit_id):
             return
         done = completed_seeds(prior_pairs, prior_commits).unionByName(
             store.committed().select("source_seed")
