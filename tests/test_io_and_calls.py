@@ -43,7 +43,9 @@ def test_generate_job_one_row_per_request(spark):
     msgs = [[("user", f"question {i}")] for i in range(40)]
     rows = [(i, [{"role": r, "content": c} for r, c in m]) for i, m in enumerate(msgs)]
     df = spark.createDataFrame(rows, "id int, messages array<struct<role:string,content:string>>")
-    flaky = lambda: StubBackend(rate_limit_every=3, failures=1, batching=False)
+    def flaky():
+        return StubBackend(rate_limit_every=3, failures=1, batching=False)
+
     out = generate(df, flaky, batch_size=4, partitions=3, sleep=lambda s: None).collect()
     assert sorted(r["id"] for r in out) == list(range(40))
     assert all(r["status"] == "ok" and r["output"] for r in out)

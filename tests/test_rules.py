@@ -55,7 +55,9 @@ def _reasons(spark, rows):
 
 
 def test_length_bounds_are_inclusive(spark):
-    w = lambda n: " ".join(["w"] * n)
+    def w(n):
+        return " ".join(["w"] * n)
+
     rows = [
         (1, "two words", w(39)),
         (2, "two words", w(40)),
