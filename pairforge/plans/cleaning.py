@@ -32,7 +32,9 @@ def _tagged(spark: SparkSession, data_dir: str, *extra: str, rules: QualityRules
         *extra,
         reject_reason(F.col("__ow"), F.col("__iw"), F.col("__out"), rules).alias("reject_reason"),
     )
-    return tagged.dropDuplicates(["response_id"])
+    # Copies of a response are equal in every column, so a plain distinct
+    # (a hash aggregate with no buffers) collapses them.
+    return tagged.distinct()
 
 
 # --- single rules -------------------------------------------------------------
