@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "pairforge") -> SparkSession:
@@ -58,3 +58,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the working folder and read it back.
+
+    Used where one intermediate feeds several branches of a job, so it is
+    computed once, and where lineage should be cut.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -7,10 +7,17 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pairforge.operators.embedding import HashingEncoder, embed_texts
-from pairforge.operators.similarity import connected_components, exact_similar_pairs, greedy_keep, lsh_similar_pairs
+from pairforge.operators.similarity import (
+    RoundLimitError,
+    connected_components,
+    exact_similar_pairs,
+    greedy_keep,
+    lsh_similar_pairs,
+)
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -78,8 +85,11 @@ def test_exact_pairs_and_greedy_match_brute_force(spark):
         want = _brute_pairs(rows, 0.92)
         assert got == want and len(want) > 50
     pairs = exact_similar_pairs(df, 0.92, block_rows=64)
-    kept = {r["id"] for r in greedy_keep(df.select("id", "ts"), pairs).collect()}
-    assert kept == _greedy(rows, _brute_pairs(rows, 0.92))
+    want = _greedy(rows, _brute_pairs(rows, 0.92))
+    # distributed rounds only, rounds then a local finish, and local only
+    for local_edges in (0, 40, 100_000):
+        kept = {r["id"] for r in greedy_keep(df.select("id", "ts"), pairs, local_edges=local_edges).collect()}
+        assert kept == want
     # "drop anything with a similar earlier row" is a different, wrong rule
     assert kept != {r[0] for r in rows} - {b for _, b in _brute_pairs(rows, 0.92)}
 
@@ -136,3 +146,13 @@ def test_hashing_encoder_gives_unit_vectors(spark):
     assert all(x == 0.0 for x in got[3]) and all(x == 0.0 for x in got[4])
     assert len(HashingEncoder(dim=8).encode(["a b"])[0]) == 8
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_round_limit_fails_instead_of_partial_result(spark):
+    # a chain 0 -> 1 -> 2 -> ... needs one round per link
+    n = 12
+    vecs = [[math.cos(math.radians(10 * i)), math.sin(math.radians(10 * i))] for i in range(n)]
+    df, _ = _frame(spark, vecs)
+    pairs = exact_similar_pairs(df, 0.95)
+    with pytest.raises(RoundLimitError):
+        greedy_keep(df.select("id", "ts"), pairs, max_rounds=2, local_edges=0).count()
