@@ -26,28 +26,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables with heavy per-row work (text rules, vectors), and the key that the
-# first shuffle of every job over them groups by.
-SPREAD_KEYS = {"responses": "response_id", "response_vectors": "response_id"}
+# Tables with heavy per-row work (text rules, vectors).
+SPREAD_TABLES = ("responses", "response_vectors")
 
 
-def ensure_parallelism(df: DataFrame, key: str | None = None) -> DataFrame:
+def ensure_parallelism(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     Large tables already arrive in many splits and pass through unchanged.
-    A table stored in a few big row groups is hash-partitioned on ``key``,
-    which the later replay collapse on that key reuses instead of shuffling
-    again.
+    A table stored in a few big row groups is spread round-robin, not by a
+    key, so a hot key or a large group of replayed copies cannot pile into
+    one task; later aggregations still combine map-side.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    return df.repartition(target)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan one table of a data folder."""
     df = spark.read.parquet(table_path(data_dir, name))
-    if name in SPREAD_KEYS:
-        df = ensure_parallelism(df, SPREAD_KEYS[name])
+    if name in SPREAD_TABLES:
+        df = ensure_parallelism(df)
     return df

@@ -156,3 +156,13 @@ def test_round_limit_fails_instead_of_partial_result(spark):
     pairs = exact_similar_pairs(df, 0.95)
     with pytest.raises(RoundLimitError):
         greedy_keep(df.select("id", "ts"), pairs, max_rounds=2, local_edges=0).count()
+
+
+def test_seed_near_duplicates_add_up(spark, sf_dir):
+    from pairforge.plans import cleaning, health, similarity
+
+    report = health.seed_near_duplicates(spark, sf_dir)
+    totals = report.agg(F.sum("clean"), F.sum("semantic_dropped")).first()
+    clean = cleaning.clean_responses(spark, sf_dir).count()
+    kept = similarity.dedup_semantic(spark, sf_dir).count()
+    assert totals[0] == clean and totals[1] == clean - kept
