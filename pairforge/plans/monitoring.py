@@ -32,9 +32,9 @@ def utc_hour(ts: str) -> F.Column:
 
 def ingest_log(responses: DataFrame, experiments: DataFrame, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Split the raw log into distinct responses of known experiments and a
-    quarantine of rows naming unknown experiments.  With ``out_dir`` both are
-    written as Parquet tables and read back, and the dropped-replay count is
-    returned as a one-row frame."""
+    quarantine of rows naming unknown experiments.  With ``out_dir`` (a new
+    folder) both are written as Parquet tables and read back, and the
+    dropped-replay count is returned as a one-row frame."""
     known = experiments.select("experiment_id")
     distinct = distinct_responses(responses)
     clean = distinct.join(known, "experiment_id", "left_semi").select(*responses.columns)
@@ -43,8 +43,8 @@ def ingest_log(responses: DataFrame, experiments: DataFrame, out_dir: str | None
         (F.count(F.lit(1)) - F.count_distinct("response_id")).alias("replayed_rows_dropped")
     )
     if out_dir:
-        clean.write.mode("overwrite").parquet(f"{out_dir}/responses_clean")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/responses_quarantine")
+        clean.write.parquet(f"{out_dir}/responses_clean")
+        quarantine.write.parquet(f"{out_dir}/responses_quarantine")
         spark = responses.sparkSession
         clean = spark.read.parquet(f"{out_dir}/responses_clean")
         quarantine = spark.read.parquet(f"{out_dir}/responses_quarantine")

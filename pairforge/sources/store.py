@@ -2,15 +2,17 @@
 
 A pair belongs to the store only once its commit is logged with a finish
 time; rows of unfinished commits, or of commits missing from the log, are
-invisible.  :class:`PairStore` appends new commits under a folder: the
-pairs of a commit go to their own subfolder first and the commit record is
-written last, so a reader sees a commit whole or not at all, and a replayed
-commit that already finished is skipped.
+invisible.  :class:`PairStore` appends new commits under a folder.  Every
+attempt at a commit writes its pairs to a fresh attempt folder first and its
+commit record last, so a reader sees a commit whole or not at all; a
+replayed commit that already finished is skipped, and a failed attempt is
+never deleted, only ignored (readers take the first finished attempt).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ STORE_COLUMNS = ("pair_id", "commit_id", "instruction", "output", "source_seed",
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("commit_id", T.StringType(), False),
+        T.StructField("attempt_id", T.StringType(), True),
         T.StructField("experiment_id", T.LongType(), True),
         T.StructField("run_id", T.StringType(), True),
         T.StructField("started_at", T.TimestampType(), True),
@@ -32,6 +35,7 @@ PAIR_SCHEMA = T.StructType(
     [
         T.StructField("pair_id", T.LongType(), False),
         T.StructField("commit_id", T.StringType(), False),
+        T.StructField("attempt_id", T.StringType(), True),
         T.StructField("instruction", T.StringType(), True),
         T.StructField("output", T.StringType(), True),
         T.StructField("source_seed", T.StringType(), True),
@@ -85,9 +89,18 @@ class PairStore:
             return self.spark.createDataFrame([], PAIR_SCHEMA)
         return self.spark.read.schema(PAIR_SCHEMA).option("recursiveFileLookup", "true").parquet(self.pairs_path)
 
+    def finished(self) -> DataFrame:
+        """One record per finished commit: its first finished attempt."""
+        done = self.commits().filter(F.col("finished_at").isNotNull())
+        first = done.groupBy("commit_id").agg(F.min(F.struct("finished_at", "attempt_id")).alias("__first"))
+        return done.join(
+            first.select("commit_id", F.col("__first.attempt_id").alias("attempt_id")), ["commit_id", "attempt_id"]
+        )
+
     def committed(self) -> DataFrame:
-        """Pairs of finished commits only."""
-        return committed_pairs(self.raw_pairs(), self.commits())
+        """Pairs of finished commits only (from the attempt that finished)."""
+        records = self.finished().select("commit_id", "attempt_id", "experiment_id", "finished_at")
+        return self.raw_pairs().join(records, ["commit_id", "attempt_id"]).drop("attempt_id")
 
     def is_committed(self, commit_id: str) -> bool:
         done = self.commits().filter((F.col("commit_id") == commit_id) & F.col("finished_at").isNotNull())
@@ -107,15 +120,16 @@ class PairStore:
         if self.is_committed(commit_id):
             return False
         started = dt.datetime.now(dt.timezone.utc)
+        attempt = uuid.uuid4().hex
         rows = pairs.select(
             F.col("pair_id").cast("long"),
             F.lit(commit_id).alias("commit_id"),
+            F.lit(attempt).alias("attempt_id"),
             *[F.col(c).cast("string") for c in ("instruction", "output", "source_seed", "teacher_model")],
         )
-        # A failed earlier attempt of the same commit is replaced, never merged.
-        rows.write.mode("overwrite").parquet(f"{self.pairs_path}/{commit_id}")
+        rows.write.parquet(f"{self.pairs_path}/{commit_id}/{attempt}")
         record = self.spark.createDataFrame(
-            [(commit_id, experiment_id, run_id, started, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+            [(commit_id, attempt, experiment_id, run_id, started, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )
-        record.coalesce(1).write.mode("overwrite").parquet(f"{self.commits_path}/{commit_id}")
+        record.coalesce(1).write.parquet(f"{self.commits_path}/{commit_id}/{attempt}")
         return True

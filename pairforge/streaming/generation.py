@@ -11,6 +11,7 @@ micro-batch whose commit finished is skipped, an unfinished one redone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,13 @@ def run_incremental_generation(
             store.committed().select("source_seed")
         ).distinct()
         requests = plan_requests(seeds_from_lines(df), experiments, done, turns)
-        raw_path = f"{store.root}/raw/{commit_id}"
+        # Model calls are not repeatable: each attempt writes its raw answers
+        # once to its own folder, and everything after reads that copy.
+        raw_path = f"{store.root}/raw/{commit_id}/{uuid.uuid4().hex}"
         answered = generate(requests, backend_factory).drop("messages")
         answered.withColumn("committed_at", F.current_timestamp()).withColumn(
             "response_id", F.xxhash64(F.lit(commit_id), "seed_line_id", "sample_idx")
-        ).write.mode("overwrite").parquet(raw_path)
+        ).write.parquet(raw_path)
         raw = spark.read.parquet(raw_path)
         passed = quality_filter(raw)
         kept = first_per_key(

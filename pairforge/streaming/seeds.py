@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.sources.seeds import seeds_from_lines
-from pairforge.streaming.sources import run_available
+from pairforge.streaming.sources import BatchTable, run_available
 
 SEED_COLUMNS = ("seed_line_id", "file_name", "line_no", "seed")
 
@@ -39,18 +39,20 @@ def run_pending_seeds(
 
     ``completed`` (distinct committed source seeds) is re-read at every
     micro-batch, so pairs committed meanwhile are honoured.  Each batch is
-    written to its own folder, replaced if the batch is replayed.
+    written once; a replayed batch finds its complete output and skips.
     """
+    out = BatchTable(spark, table)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         seeds = seed_table_stream(df)
         pending = seeds.join(completed.withColumnRenamed("source_seed", "seed"), "seed", "left_anti")
-        pending.select("seed_line_id", "seed", "file_name", "line_no").write.mode("overwrite").parquet(
-            f"{table}/batch={batch_id}"
-        )
+        out.write(pending.select("seed_line_id", "seed", "file_name", "line_no"), batch_id)
 
     run_available(lines.writeStream.foreachBatch(batch), checkpoint)
-    return spark.read.parquet(table).drop("batch")
+    got = out.read()
+    if got is None:
+        return spark.createDataFrame([], "seed_line_id long, seed string, file_name string, line_no int")
+    return got.drop("batch_id")
 
 
 def count_files(spark: SparkSession, table: str) -> int:
