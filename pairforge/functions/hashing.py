@@ -18,9 +18,3 @@ def seeded_hash(*cols: Column | str, seed: int = DEFAULT_SEED, purpose: str = ""
     """64-bit hash of the given columns, a seed and a purpose tag."""
     parts = [F.col(c) if isinstance(c, str) else c for c in cols]
     return F.xxhash64(F.lit(int(seed)), F.lit(purpose), *parts)
-
-
-def seeded_unit(*cols: Column | str, seed: int = DEFAULT_SEED, purpose: str = "") -> Column:
-    """Hash mapped to a double in [0, 1)."""
-    h = seeded_hash(*cols, seed=seed, purpose=purpose)
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)

@@ -16,6 +16,8 @@ from pairforge.operators.ordering import train_count
 from pairforge.operators.quality import QualityRules, rejection_counts, reject_reason
 from pairforge.plans import sql_fragments as q
 from pairforge.sources.responses import LOG_ORDER
+from pairforge.session import materialise, work_dir
+from pairforge.sources.store import PairStore
 from pairforge.sources.tables import read_table
 
 PAIR_COLUMNS = ("response_id", "instruction", "output", "source_seed", "teacher_model")
@@ -23,7 +25,10 @@ PAIR_COLUMNS = ("response_id", "instruction", "output", "source_seed", "teacher_
 
 def _tagged(spark: SparkSession, data_dir: str, *extra: str, rules: QualityRules = QualityRules()) -> DataFrame:
     """Distinct responses with their reject reason and the requested columns."""
-    raw = read_table(spark, data_dir, "responses")
+    return _tag_log(read_table(spark, data_dir, "responses"), rules, *extra)
+
+
+def _tag_log(raw: DataFrame, rules: QualityRules = QualityRules(), *extra: str) -> DataFrame:
     ow = word_count("output")
     iw = word_count("instruction")
     counted = raw.select("response_id", *extra, ow.alias("__ow"), iw.alias("__iw"), F.col("output").alias("__out"))
@@ -190,9 +195,36 @@ def clean_pairs(responses: DataFrame, rules: QualityRules = QualityRules(), with
     return first_per_key(kept, dedup_key("output"), list(LOG_ORDER), within=within, columns=cols)
 
 
+def commit_clean_pairs(
+    spark: SparkSession,
+    responses: DataFrame,
+    store: PairStore,
+    counts_dir: str,
+    commit_id: str,
+    rules: QualityRules = QualityRules(),
+) -> DataFrame:
+    """Clean the log, commit the kept pairs to ``store`` as one commit, and
+    write the rejection counts per reason to ``counts_dir``.  The raw log is
+    only read.  Returns the pairs of that commit as committed."""
+    kept = materialise(clean_pairs(responses, rules).select(*PAIR_COLUMNS), "clean-pairs")
+    store.append(kept.withColumnRenamed("response_id", "pair_id"), commit_id)
+    counts = rejection_counts(_tag_log(responses, rules))
+    counts.coalesce(1).write.parquet(counts_dir)
+    return store.committed().filter(F.col("commit_id") == commit_id)
+
+
 def clean_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs fit to store: replays dropped, quality rules applied, first copy of each output."""
-    return clean_pairs(read_table(spark, data_dir, "responses")).select(*PAIR_COLUMNS)
+    """Pairs fit to store: replays dropped, quality rules applied, first copy of each output.
+
+    The pairs are committed to a pair store under the session's working
+    folder as one commit, with the run's rejection counts beside it.
+    """
+    root = work_dir(spark, "clean-responses")
+    committed = commit_clean_pairs(
+        spark, read_table(spark, data_dir, "responses"), PairStore(spark, f"{root}/store"), f"{root}/rejections",
+        commit_id="clean-responses",
+    )
+    return committed.select(F.col("pair_id").alias("response_id"), *PAIR_COLUMNS[1:])
 
 
 CLEAN_RESPONSES_SQL = f"""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.operators.prompts import build_messages, example_turns, render, sample_examples as draw_examples
 from pairforge.plans import sql_fragments as q
-from pairforge.sources.examples import accepted_examples, file_report, tag_example_lines
+from pairforge.sources.examples import accepted_examples, file_report, refused_files, tag_example_lines
 from pairforge.sources.responses import distinct_responses
 from pairforge.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_example_lines(read_table(spark, data_dir, "example_lines"))
@@ -55,9 +59,17 @@ FROM v GROUP BY file_name"""
 )
 
 
-def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instruction/output pairs of every example file that holds no bad line."""
-    return accepted_examples(_tagged(spark, data_dir))
+def read_examples(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+    """Instruction/output pairs of every example file that holds no bad line.
+
+    Each refused file is reported with its lowest bad line and the reason
+    (one log line per refused file, from a per-file aggregate).
+    """
+    tagged = _tagged(spark, data_dir)
+    if report:
+        for row in refused_files(tagged).collect():
+            log.warning("example file %s refused: line %s, %s", row["file_name"], row["first_bad_line"], row["reason"])
+    return accepted_examples(tagged)
 
 
 READ_EXAMPLES_SQL = (
@@ -71,13 +83,15 @@ FROM v WHERE status = 'ok' AND file_name IN (SELECT file_name FROM f)"""
 
 def sample_examples(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Up to ``k`` examples per accepted file, drawn once per run without replacement."""
-    return draw_examples(read_examples(spark, data_dir), k).select("file_name", "line_no", "instruction", "output")
+    return draw_examples(read_examples(spark, data_dir, report=False), k).select(
+        "file_name", "line_no", "instruction", "output"
+    )
 
 
 def run_examples(spark: SparkSession, data_dir: str, k: int = 5, file_name: str | None = None) -> DataFrame:
     """The examples a run uses: a draw of ``k`` from one accepted file
     (by default the accepted file whose name sorts first)."""
-    accepted = read_examples(spark, data_dir)
+    accepted = read_examples(spark, data_dir, report=False)
     if file_name is None:
         first = accepted.select(F.min("file_name").alias("file_name"))
     else:

@@ -8,6 +8,8 @@ that do not depend on replays skip the collapse by ``response_id``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from pairforge.sources.responses import RESPONSE_COLUMNS, distinct_responses, re
 from pairforge.sources.tables import read_table
 from pairforge.session import work_dir
 
+log = logging.getLogger(__name__)
+
 HOUR_MICROS = 3_600_000_000
 
 
@@ -62,6 +66,7 @@ def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "experiments"),
         out_dir=work_dir(spark, "ingest"),
     )
+    log.info("ingest: %d replayed rows dropped", out["stats"].first()[0])
     return out["responses"]
 
 

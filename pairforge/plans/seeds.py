@@ -8,6 +8,7 @@ seed positions so the k-times larger expanded plan is never ranked.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,8 +19,11 @@ from pairforge.operators.ordering import with_position
 from pairforge.plans import sql_fragments as q
 from pairforge.sources.seeds import SEED_ORDER, classify_lines, require_seeds, seeds_from_lines
 from pairforge.sources.store import committed_pairs, completed_seeds as store_completed_seeds
+from pairforge.session import materialise
 from pairforge.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeds_from_lines(read_table(spark, data_dir, "seed_lines"))
@@ -237,7 +241,11 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pairs of unfinished or unlogged commits count as never written.
     """
-    return seed_status(spark, data_dir).select("experiment_id", F.col("seed").alias("source_seed"), "done")
+    status = materialise(seed_status(spark, data_dir), "seed-status")
+    counts = status.groupBy("experiment_id").agg(F.count_if("done").alias("done"), F.count_if(~F.col("done")).alias("pending"))
+    for row in counts.orderBy("experiment_id").collect():
+        log.info("experiment %s: %d seeds done, %d pending", row["experiment_id"], row["done"], row["pending"])
+    return status.select("experiment_id", F.col("seed").alias("source_seed"), "done")
 
 
 RESUME_AFTER_STOP_SQL = _STATUS_SQL + "SELECT experiment_id, seed AS source_seed, done FROM st"

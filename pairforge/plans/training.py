@@ -9,6 +9,8 @@ upstream is computed twice.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,12 @@ from pairforge.operators.chat import chat_messages, resolve_columns as pick_role
 from pairforge.operators.ordering import split_positions, with_shuffle_position
 from pairforge.plans import sql_fragments as q
 from pairforge.plans.cleaning import clean_pairs
-from pairforge.session import work_dir
+from pairforge.session import materialise, work_dir
 from pairforge.sources.dataset import read_dataset as read_directory, read_jsonl, write_jsonl
 from pairforge.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_rows")
@@ -114,6 +118,7 @@ def prepare_training_data(
     """Training table to shuffled chat records and exact-size train/valid JSON lines."""
     records = to_chat(spark, data_dir)
     out = export_splits(chat_splits(records, "row_id", valid_share), out_dir or work_dir(spark, "training-data"))
+    log.info("training data: %d train records", out["train_count"])
     return out["records"]
 
 
@@ -148,5 +153,7 @@ def training_set_from_responses(
     records = kept.select(
         "response_id", chat_messages(F.col("instruction"), F.col("output")).alias("messages")
     )
+    # Ranked and joined back: written once so the cleaning runs once.
+    records = materialise(records, "response-records")
     out = export_splits(chat_splits(records, "response_id", valid_share), out_dir or work_dir(spark, "response-training"))
     return out["records"]

@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-STORE_COLUMNS = ("pair_id", "commit_id", "instruction", "output", "source_seed", "teacher_model")
-
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("commit_id", T.StringType(), False),

@@ -4,7 +4,6 @@ for generation, current as seed files arrive."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairforge.sources.seeds import seeds_from_lines
 from pairforge.streaming.sources import BatchTable, run_available
@@ -53,8 +52,3 @@ def run_pending_seeds(
     if got is None:
         return spark.createDataFrame([], "seed_line_id long, seed string, file_name string, line_no int")
     return got.drop("batch_id")
-
-
-def count_files(spark: SparkSession, table: str) -> int:
-    """Distinct seed files in a seed table (for progress reports)."""
-    return spark.read.parquet(table).select(F.countDistinct("file_name")).first()[0]
