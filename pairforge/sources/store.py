@@ -101,8 +101,19 @@ class PairStore:
         return self.raw_pairs().join(records, ["commit_id", "attempt_id"]).drop("attempt_id")
 
     def is_committed(self, commit_id: str) -> bool:
-        done = self.commits().filter((F.col("commit_id") == commit_id) & F.col("finished_at").isNotNull())
-        return not done.isEmpty()
+        """True once any attempt of the commit has a complete record.
+
+        Only that commit's record folder is listed; the log is not scanned.
+        """
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/{commit_id}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return False
+        for st in fs.listStatus(folder):
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                return True
+        return False
 
     # -- writing ------------------------------------------------------------------
     def append(

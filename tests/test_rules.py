@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairforge.functions.text import dedup_key, is_refusal, strip_ws, word_count
@@ -101,3 +103,21 @@ def test_exact_dedup_first_wins_and_inner_spaces_matter(spark):
     assert kept == [1, 3]
     per_batch = sorted(r["ord"] for r in dedup_exact(df, ["ord"], within=["batch"]).collect())
     assert per_batch == [1, 3, 4]
+
+
+WS = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.sampled_from(WS + ["​", "a", "bc", "İ", "#"]), st.text(max_size=3)), max_size=12))
+def test_word_count_and_strip_match_python(spark, parts):
+    # random strings built from every whitespace character and a few lookalikes
+    text = "".join(parts)
+    row = (
+        spark.createDataFrame([(text,)], "t string")
+        .select(word_count("t").alias("w"), strip_ws("t").alias("s"), dedup_key("t").alias("k"))
+        .first()
+    )
+    assert row["w"] == len(text.split())
+    assert row["s"] == text.strip()
+    assert row["k"] == text.strip().lower()
