@@ -38,8 +38,13 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
     key, so a hot key or a large group of replayed copies cannot pile into
     one task; later aggregations still combine map-side.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (a remote client) keep the scan as is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 
