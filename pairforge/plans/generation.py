@@ -53,14 +53,22 @@ def plan_requests(
     )
 
 
-def planned_requests(spark: SparkSession, data_dir: str, resume: bool = True, k: int = 5) -> DataFrame:
-    """Every planned instruction of the seed files with its messages."""
+def planned_requests(
+    spark: SparkSession, data_dir: str, resume: bool = True, k: int = 5, also_done: DataFrame | None = None
+) -> DataFrame:
+    """Every planned instruction of the seed files with its messages.
+
+    With ``resume``, seeds with a committed pair in the table store, or in
+    ``also_done`` (source seeds of another store), are skipped.
+    """
     seeds = require_seeds(seeds_from_lines(read_table(spark, data_dir, "seed_lines")))
     done = (
         completed_seeds(read_table(spark, data_dir, "pair_store"), read_table(spark, data_dir, "store_commits"))
         if resume
         else None
     )
+    if done is not None and also_done is not None:
+        done = done.unionByName(also_done.select("source_seed")).distinct()
     turns = example_turns(run_examples(spark, data_dir, k))
     return plan_requests(seeds, read_table(spark, data_dir, "experiments"), done, turns)
 
@@ -133,11 +141,15 @@ def generate_dataset(
     """Seed files to stored pairs: resume, expand, prompt, call, filter, dedup, commit.
 
     Each experiment's surviving pairs are committed to the pair store as
-    one atomic commit; the committed pairs of this run are returned.
+    one atomic commit (skipped if that run's commit already finished); a
+    rerun into the same ``store_root`` resumes, skipping committed seeds.
+    Returns the store's committed pairs.
     """
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("run-%Y%m%dT%H%M%S")
     root = work_dir(spark, "generation")
-    requests = planned_requests(spark, data_dir, resume=True)
+    store = PairStore(spark, store_root or f"{root}/store")
+    # A rerun into the same store skips seeds that store already holds.
+    requests = planned_requests(spark, data_dir, resume=True, also_done=store.committed())
     answered = generate(requests, backend_factory)
     raw_path = f"{root}/raw"
     answered.drop("messages").withColumn("committed_at", F.current_timestamp()).withColumn(
@@ -152,7 +164,6 @@ def generate_dataset(
     kept_path = f"{root}/kept"
     pairs.write.parquet(kept_path)
     pairs = spark.read.parquet(kept_path)
-    store = PairStore(spark, store_root or f"{root}/store")
     for (exp,) in pairs.select("experiment_id").distinct().orderBy("experiment_id").collect():
         store.append(pairs.filter(F.col("experiment_id") == exp), f"{run_id}-{exp}", experiment_id=exp, run_id=run_id)
     return store.committed()

@@ -97,3 +97,17 @@ def test_jsonl_export_replaces_previous(spark):
     write_jsonl(second, out)
     got = sorted(r["messages"][0]["content"] for r in read_jsonl(spark, out).collect())
     assert got == ["b", "ü"]
+
+
+def test_generation_resumes_into_the_same_store(spark, sf_dir):
+    from pairforge.plans.generation import generate_dataset
+
+    root = tempfile.mkdtemp(prefix="gen-store-")
+    first = generate_dataset(spark, sf_dir, store_root=root, run_id="run-a").collect()
+    assert first
+    # the rerun finds every seed it produced pairs for already committed
+    second = generate_dataset(spark, sf_dir, store_root=root, run_id="run-b").collect()
+    seeds_a = {r["source_seed"] for r in first}
+    new_b = [r for r in second if r["commit_id"].startswith("run-b")]
+    assert not any(r["source_seed"] in seeds_a for r in new_b)
+    assert len({r["pair_id"] for r in second}) == len(second)
