@@ -11,7 +11,6 @@ one atomic store commit per experiment follow.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession

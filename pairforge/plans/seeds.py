@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairforge.operators.expansion import TEMPLATES, assign_batches as cut_batches, expand_seeds, plan_positions
+from pairforge.operators.expansion import assign_batches as cut_batches, expand_seeds, plan_positions
 from pairforge.operators.ordering import with_position
 from pairforge.plans import sql_fragments as q
 from pairforge.sources.seeds import SEED_ORDER, classify_lines, require_seeds, seeds_from_lines
