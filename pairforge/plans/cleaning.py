@@ -205,11 +205,20 @@ def commit_clean_pairs(
 ) -> DataFrame:
     """Clean the log, commit the kept pairs to ``store`` as one commit, and
     write the rejection counts per reason to ``counts_dir``.  The raw log is
-    only read.  Returns the pairs of that commit as committed."""
-    kept = materialise(clean_pairs(responses, rules).select(*PAIR_COLUMNS), "clean-pairs")
+    only read.  Returns the pairs of that commit as committed.
+
+    The log is tagged once (rules and replay collapse) and that frame is
+    written once; the counts and the first-per-key dedup both read it.
+    """
+    tagged = materialise(_tag_log(responses, rules, *PAIR_COLUMNS[1:], "committed_at"), "tagged-log")
+    rejection_counts(tagged).coalesce(1).write.parquet(counts_dir)
+    kept = first_per_key(
+        tagged.filter(F.col("reject_reason").isNull()),
+        dedup_key("output"),
+        list(LOG_ORDER),
+        columns=[*PAIR_COLUMNS, "committed_at"],
+    )
     store.append(kept.withColumnRenamed("response_id", "pair_id"), commit_id)
-    counts = rejection_counts(_tag_log(responses, rules))
-    counts.coalesce(1).write.parquet(counts_dir)
     return store.committed().filter(F.col("commit_id") == commit_id)
 
 

@@ -118,7 +118,12 @@ def test_components_match_union_find(spark):
     vecs = _clustered(200)
     df, rows = _frame(spark, vecs)
     pairs = exact_similar_pairs(df, 0.92)
-    comps = {r["id"]: r["component_id"] for r in connected_components(df.select("id", "ts"), pairs).collect()}
+    results = [
+        {r["id"]: r["component_id"] for r in connected_components(df.select("id", "ts"), pairs, local_edges=le).collect()}
+        for le in (0, 100_000)
+    ]
+    assert results[0] == results[1]
+    comps = results[0]
     parent = {r[0]: r[0] for r in rows}
 
     def find(x):
