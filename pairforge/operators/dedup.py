@@ -22,17 +22,28 @@ def first_per_key(
     order_by: Sequence[str],
     within: Sequence[str] = (),
     columns: Sequence[str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """One row per ``(within..., key)``: the first in ``order_by`` order.
 
     ``order_by`` must end with a unique column so the winner is unique.  The
-    result has ``columns`` (default: all columns of ``df``) unchanged.
+    result has ``columns`` (default: all columns of ``df``) unchanged.  With
+    ``where``, only rows meeting it compete, and keys with none give no row;
+    the condition is evaluated inside the aggregate, next to the
+    projection that feeds it, so expressions it shares with that projection
+    are computed once.
     """
     cols = list(columns) if columns is not None else list(df.columns)
     key_col = F.col(key) if isinstance(key, str) else key
     payload = [c for c in cols if c not in order_by]
-    best = F.min(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in payload])).alias("__pf_best")
-    grouped = df.groupBy(*[F.col(w) for w in within], key_col.alias("__pf_key")).agg(best)
+    candidate = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in payload])
+    if where is not None:
+        candidate = F.when(where, candidate)
+    grouped = df.groupBy(*[F.col(w) for w in within], key_col.alias("__pf_key")).agg(
+        F.min(candidate).alias("__pf_best")
+    )
+    if where is not None:
+        grouped = grouped.filter(F.col("__pf_best").isNotNull())
     return grouped.select(*[F.col("__pf_best")[c].alias(c) for c in cols])
 
 

@@ -16,7 +16,7 @@ from pairforge.operators.ordering import train_count
 from pairforge.operators.quality import QualityRules, rejection_counts, reject_reason
 from pairforge.plans import sql_fragments as q
 from pairforge.sources.responses import LOG_ORDER
-from pairforge.session import materialise, work_dir
+from pairforge.session import work_dir
 from pairforge.sources.store import PairStore
 from pairforge.sources.tables import read_table
 
@@ -182,17 +182,16 @@ def clean_pairs(responses: DataFrame, rules: QualityRules = QualityRules(), with
     """Distinct, quality-passing responses, first per exact output key in log order.
 
     Filtering comes before dedup, so a rejected answer never displaces a
-    good one.  The reject reason is computed in a projection below the
-    replay collapse and filtered above it, so Spark evaluates each word
-    count once per row instead of inlining it into every rule.
+    good one.  Replays need no separate collapse: copies of a response are
+    equal in every column, order keys included, so first-per-key picks the
+    same row from any of them, and its map-side combine drops the copies
+    before the one shuffle.  The rules run inside that aggregate over
+    projected word counts, so each count is computed once per row.
     """
     cols = list(dict.fromkeys([*PAIR_COLUMNS, *LOG_ORDER, *within]))
     counted = responses.select(*cols, word_count("output").alias("__ow"), word_count("instruction").alias("__iw"))
-    tagged = counted.select(
-        *cols, reject_reason(F.col("__ow"), F.col("__iw"), F.col("output"), rules).alias("__reason")
-    )
-    kept = tagged.dropDuplicates(["response_id"]).filter(F.col("__reason").isNull())
-    return first_per_key(kept, dedup_key("output"), list(LOG_ORDER), within=within, columns=cols)
+    passes = reject_reason(F.col("__ow"), F.col("__iw"), F.col("output"), rules).isNull()
+    return first_per_key(counted, dedup_key("output"), list(LOG_ORDER), within=within, columns=cols, where=passes)
 
 
 def commit_clean_pairs(
@@ -205,19 +204,9 @@ def commit_clean_pairs(
 ) -> DataFrame:
     """Clean the log, commit the kept pairs to ``store`` as one commit, and
     write the rejection counts per reason to ``counts_dir``.  The raw log is
-    only read.  Returns the pairs of that commit as committed.
-
-    The log is tagged once (rules and replay collapse) and that frame is
-    written once; the counts and the first-per-key dedup both read it.
-    """
-    tagged = materialise(_tag_log(responses, rules, *PAIR_COLUMNS[1:], "committed_at"), "tagged-log")
-    rejection_counts(tagged).coalesce(1).write.parquet(counts_dir)
-    kept = first_per_key(
-        tagged.filter(F.col("reject_reason").isNull()),
-        dedup_key("output"),
-        list(LOG_ORDER),
-        columns=[*PAIR_COLUMNS, "committed_at"],
-    )
+    only read.  Returns the pairs of that commit as committed."""
+    rejection_counts(_tag_log(responses, rules)).coalesce(1).write.parquet(counts_dir)
+    kept = clean_pairs(responses, rules).select(*PAIR_COLUMNS)
     store.append(kept.withColumnRenamed("response_id", "pair_id"), commit_id)
     return store.committed().filter(F.col("commit_id") == commit_id)
 
