@@ -295,18 +295,13 @@ SELECT * FROM (
 def seed_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seed: responses drawn, responses passing quality, and those stored after dedup.
 
-    One tagged frame feeds both the per-seed counts and the exact dedup, so
-    the text rules run once.
+    Both branches are narrow: the per-seed tags collapse only (id, seed,
+    reason), and the stored ids come from one first-per-key aggregate.
     """
     raw = read_table(spark, data_dir, "responses")
-    tagged = _tag_log(raw, QualityRules(), "source_seed", "output", "committed_at")
-    kept = first_per_key(
-        tagged.filter(F.col("reject_reason").isNull()),
-        dedup_key("output"),
-        list(LOG_ORDER),
-        columns=["response_id", "committed_at"],
-    ).select("response_id", F.lit(True).alias("__stored"))
-    marked = tagged.select("response_id", "source_seed", "reject_reason").join(kept, "response_id", "left")
+    kept = clean_pairs(raw).select("response_id", F.lit(True).alias("__stored"))
+    tagged = _tag_log(raw, QualityRules(), "source_seed")
+    marked = tagged.join(kept, "response_id", "left")
     return (
         marked.groupBy("source_seed")
         .agg(
