@@ -251,16 +251,22 @@ SELECT response_id, run_id, batch_id FROM r WHERE rn = 1
 def run_report(spark: SparkSession, data_dir: str, valid_share: float = 0.1) -> DataFrame:
     """Row counts per cleaning stage, from logged responses to train and valid.
 
-    One aggregation: ``stored`` is the number of distinct dedup keys among
-    the kept responses, which equals the rows first-wins dedup keeps.
+    ``stored`` is the number of distinct dedup keys among passing responses,
+    which equals the rows first-wins dedup keeps; copies share their key, so
+    it is counted on the raw log.  The other stages count distinct responses
+    from the narrow (id, reason) collapse.
     """
-    tagged = _tagged(spark, data_dir, "output")
-    totals = tagged.agg(
+    raw = read_table(spark, data_dir, "responses")
+    stages = _tag_log(raw).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
         F.count_if(F.col("reject_reason").isNull()).alias("kept"),
-        F.count_distinct(F.when(F.col("reject_reason").isNull(), dedup_key("output"))).alias("stored"),
     )
+    counted = raw.select("output", word_count("output").alias("__ow"), word_count("instruction").alias("__iw"))
+    passes = reject_reason(F.col("__ow"), F.col("__iw"), F.col("output")).isNull()
+    keys = counted.agg(F.count_distinct(F.when(passes, dedup_key("output"))).alias("stored"))
+    # Two one-row aggregates side by side.
+    totals = stages.withColumn("__one", F.lit(1)).join(keys.withColumn("__one", F.lit(1)), "__one")
     stored = F.col("stored")
     train = F.when(stored > 1, train_count(stored, valid_share)).otherwise(stored)
     valid = F.when(stored > 1, stored - train_count(stored, valid_share)).otherwise(stored)
@@ -273,8 +279,8 @@ def run_report(spark: SparkSession, data_dir: str, valid_share: float = 0.1) ->
         train.alias("train"),
         valid.alias("valid"),
     )
-    stages = ["responses", "rejected", "kept", "exact_removed", "stored", "train", "valid"]
-    return staged.unpivot([], stages, "stage", "n").select("stage", F.col("n").cast("bigint"))
+    names = ["responses", "rejected", "kept", "exact_removed", "stored", "train", "valid"]
+    return staged.unpivot([], names, "stage", "n").select("stage", F.col("n").cast("bigint"))
 
 
 RUN_REPORT_SQL = f"""
