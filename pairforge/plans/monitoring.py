@@ -142,22 +142,29 @@ def latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000
     )
 
 
-def hourly_counts(responses: DataFrame) -> DataFrame:
+def hourly_events(responses: DataFrame) -> DataFrame:
+    """The narrow per-response columns the hourly report needs; the output's
+    word count is taken here so the text never reaches a shuffle."""
+    return responses.select(
+        "response_id", "requested_at", "committed_at", "teacher_model", "status",
+        word_count("output").alias("output_words"),
+    )
+
+
+def hourly_counts(events: DataFrame) -> DataFrame:
     """Requests, successes, failures and output words per request hour and model."""
-    return responses.groupBy(utc_hour("requested_at").alias("hour"), "teacher_model").agg(
+    return events.groupBy(utc_hour("requested_at").alias("hour"), "teacher_model").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") == "ok").alias("ok"),
         F.count_if(F.col("status") != "ok").alias("failed"),
-        F.sum(word_count("output")).cast("bigint").alias("output_words"),
+        F.sum("output_words").cast("bigint").alias("output_words"),
     )
 
 
 def hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests, successes, failures and output words per teacher model."""
-    raw = read_table(spark, data_dir, "responses").select(
-        "response_id", "requested_at", "teacher_model", "status", "output"
-    )
-    return hourly_counts(raw.dropDuplicates(["response_id"]))
+    events = hourly_events(read_table(spark, data_dir, "responses")).drop("committed_at")
+    return hourly_counts(events.distinct())
 
 
 HOURLY_THROUGHPUT_SQL = f"""
