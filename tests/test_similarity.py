@@ -171,3 +171,14 @@ def test_seed_near_duplicates_add_up(spark, sf_dir):
     clean = cleaning.clean_responses(spark, sf_dir).count()
     kept = similarity.dedup_semantic(spark, sf_dir).count()
     assert totals[0] == clean and totals[1] == clean - kept
+
+
+def test_scoped_lsh_pairs_use_each_group_threshold(spark):
+    vecs = _clustered(160, dim=32)
+    rows = [(i, T0, [float(x) for x in v], i % 2, 0.9 if i % 2 else 0.99) for i, v in enumerate(vecs)]
+    df = spark.createDataFrame(rows, "id long, ts timestamp, vec array<float>, g int, thr double")
+    got = {(r["earlier_id"], r["later_id"]) for r in lsh_similar_pairs(df, "thr", scope=("g",)).collect()}
+    want = set()
+    for g, t in ((0, 0.99), (1, 0.9)):
+        want |= _brute_pairs([(r[0], r[1], r[2]) for r in rows if r[3] == g], t)
+    assert got <= want and len(got) >= 0.9 * len(want)
