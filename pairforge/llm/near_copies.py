@@ -125,15 +125,17 @@ def _links(threshold: float):
         if low != high:
             likely &= block[:, None] != block[None, :]
         label = np.arange(len(nodes))
-        a, b = [], []
         for i in range(len(nodes)):
             # Texts that are connected already need no further link.
             for j in np.flatnonzero(likely[i] & (label != label[i])):
                 if label[i] != label[j] and aligned_share(texts[i], texts[j], threshold) >= threshold:
                     label[label == label[j]] = label[i]
-                    a.append(nodes[i])
-                    b.append(nodes[j])
-        return (np.array(a, object), np.array(b, object)) if a else None
+        first: dict[int, bytes] = {}
+        for node, k in zip(nodes, label.tolist()):
+            first[k] = min(node, first.get(k, node))
+        # Each text is linked to the first of its connected texts, which other bands often name too.
+        links = [(node, first[k]) for node, k in zip(nodes, label.tolist()) if node != first[k]]
+        return tuple(np.array(side, object) for side in zip(*links)) if links else None
 
     return work
 
