@@ -94,7 +94,8 @@ def required_strings(pattern: str) -> list[set[str]]:
 
 
 def trigrams(text: str) -> list[str]:
-    return [text[i : i + 3] for i in range(len(text) - 2)]
+    """Trigrams that together cover the text."""
+    return sorted({text[i : i + 3] for i in (*range(0, len(text) - 2, 3), len(text) - 3)})
 
 
 def indexed_rules(docs: DataFrame, rules: tuple[SecretRule, ...], id_col: str, text_col: str) -> DataFrame:
@@ -102,12 +103,13 @@ def indexed_rules(docs: DataFrame, rules: tuple[SecretRule, ...], id_col: str, t
     queries = {r.kind: required_strings(r.pattern) for r in rules}
     asked = sorted({g for clauses in queries.values() for clause in clauses for s in clause for g in trigrams(s)})
     lower = docs.select(F.col(id_col).alias("indexed_id"), F.lower(F.col(text_col)).alias("lower"))
-    present = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(g)), F.lit(g)) for g in asked]))
+    # A filter over the list keeps the compiled code small, however many trigrams the rules ask for.
+    present = F.filter(F.array(*map(F.lit, asked)), lambda g: F.contains("lower", g))
     postings = lower.select("indexed_id", F.explode(present).alias("trigram"))
     held = postings.groupBy("indexed_id").agg(F.collect_set("trigram").alias("held"))
 
     def holds(text: str) -> Column:
-        return reduce(Column.__and__, [F.array_contains("held", g) for g in dict.fromkeys(trigrams(text))])
+        return F.forall(F.array(*map(F.lit, trigrams(text))), lambda g: F.array_contains("held", g))
 
     def satisfied(clauses: list[set[str]]) -> Column:
         return reduce(Column.__and__, [reduce(Column.__or__, [holds(s) for s in sorted(clause)]) for clause in clauses])
