@@ -29,7 +29,7 @@ from pairforge.llm.common import materialise
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 #: Distinct words whose token ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 # str.split also splits at these four separators, which the tokenizer doesn't count as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -113,7 +113,7 @@ def tokenised_pieces(
         encode = WordTokenizer(tokenizer)
         part = TaskContext.get().partitionId()
         seen = np.zeros(max_tokens + 1, np.int64)
-        for pdf in batches:
+        for pdf in (batch.iloc[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
             rows = []
             for doc, text in zip(pdf["id"], pdf["text"]):
                 ids = encode(text) + pack("<I", SEPARATOR_ID)
