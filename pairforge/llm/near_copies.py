@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from pairforge.llm.common import broadcast_if_small, in_blocks, map_groups, materialise
 from pairforge.llm.components import connected_components
@@ -219,7 +220,7 @@ def near_copy_classes(
     )
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _text_key(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: text_key(word_hashes(t)))
 

@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from pairforge.llm.common import materialise
 from pairforge.llm.fitting import fit_logistic, labelled_sample, logistic
@@ -197,7 +198,7 @@ def _counter(words: tuple[str, ...], stems: tuple[str, ...]) -> HitCounter:
     return _counters[words, stems]
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def _smallest_runs(texts: pd.Series) -> pd.Series:
     """The smallest hash of a text's three-word runs under each of four hash functions."""
     seeds = np.arange(1, 5, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
@@ -224,7 +225,7 @@ def without_copies(sample: DataFrame) -> DataFrame:
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def _terms(texts: pd.Series) -> pd.Series:
     """A text's distinct words, and the stems they start with, marked by a final hyphen."""
 
