@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pairforge.session import materialise
 
-__all__ = ["broadcast_if_small", "in_blocks", "map_groups", "materialise", "table"]
+__all__ = ["broadcast_if_small", "in_blocks", "map_groups", "materialise", "table", "with_plain_names"]
 
 #: Rows up to which a narrow side (ids and a few numbers) is broadcast.
 BROADCAST_ROWS = 500_000
@@ -30,6 +30,18 @@ def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
 
 
+def with_plain_names(docs: DataFrame, used: tuple[str, ...], work: Callable[..., DataFrame]) -> DataFrame:
+    """Run ``work(docs, *used)`` on columns renamed by position, then restore their names.
+
+    Working columns can so never clash with those of the input.  ``work`` keeps
+    all columns in order and may append others.
+    """
+    names = docs.columns
+    plain = [f"input_{i}" for i in range(len(names))]
+    done = work(docs.toDF(*plain), *[plain[names.index(c)] for c in used])
+    return done.toDF(*names, *done.columns[len(names) :])
+
+
 def in_blocks(members: DataFrame, group: str, blocks: str, row_hash) -> DataFrame:
     """Deal each group's rows to block pairs, so that no task holds a whole group.
 

@@ -16,7 +16,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairforge.llm.common import broadcast_if_small, materialise
+from pairforge.llm.common import broadcast_if_small, materialise, with_plain_names
 
 #: Blocks that a source's documents are dealt into; a pass ends between blocks.
 BLOCKS = 16_384
@@ -118,7 +118,15 @@ def mix_sources(
     null texts count one token; repeated rows stay together; an empty table
     gives an empty result.
     """
-    plan = materialise(mixing_plan(docs, max_repeats, min_entropy, budget, source_col, text_col, seed, id_col), "mixing-plan")
+
+    def mixed(plain: DataFrame, source: str, text: str, own: str) -> DataFrame:
+        return _mix(plain, mixing_plan(plain, max_repeats, min_entropy, budget, source, text, seed, own), source, own, seed, with_plan)
+
+    return with_plain_names(docs, (source_col, text_col, id_col), mixed)
+
+
+def _mix(docs: DataFrame, plan: DataFrame, source_col: str, id_col: str, seed: int, with_plan: bool) -> DataFrame:
+    plan = materialise(plan, "mixing-plan")
     plan = plan.select(F.col("of_source").alias("of_source__"), F.col("weight").alias("weight__"), "passes", "last_block")
     place = block_place(docs, id_col, source_col, seed)
     times = F.col("passes") + F.when(place <= F.col("last_block"), 1).otherwise(0)

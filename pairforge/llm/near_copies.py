@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from pairforge.llm.common import broadcast_if_small, in_blocks, map_groups, materialise
+from pairforge.llm.common import broadcast_if_small, in_blocks, map_groups, materialise, with_plain_names
 from pairforge.llm.components import connected_components
 from pairforge.llm.shingles import mix, occurrences, shingle_hashes, word_hashes
 
@@ -233,6 +233,10 @@ def drop_near_copies(
     The document with the smallest id stays; of rows that repeat both its id
     and its words, one.  See :func:`near_copy_classes` for nulls and blanks.
     """
+    return with_plain_names(docs, (id_col, text_col), lambda d, i, t: _drop(d, i, t, threshold))
+
+
+def _drop(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
     classes = near_copy_classes(docs, id_col, text_col, threshold)
     per_id = materialise(
         classes.groupBy(F.col(id_col).alias("of_id")).agg(

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairforge.llm.common import broadcast_if_small, materialise
+from pairforge.llm.common import broadcast_if_small, materialise, with_plain_names
 
 parser = re._parser
 
@@ -149,6 +149,10 @@ def find_secrets(
     empty list.  Rows that share an id, or have none, are searched each by
     itself.
     """
+    return with_plain_names(docs, (id_col, text_col), lambda d, i, t: _find(d, rules, i, t, into))
+
+
+def _find(docs: DataFrame, rules: tuple[SecretRule, ...], id_col: str, text_col: str, into: str) -> DataFrame:
     index = materialise(indexed_rules(docs, rules, id_col, text_col), "secret-candidates")
     text, kinds = F.coalesce(F.col(text_col), F.lit("")), F.col("kinds__")
     index = broadcast_if_small(index.withColumnRenamed("kinds", "kinds__"))
@@ -158,11 +162,15 @@ def find_secrets(
         for i, rule in enumerate(rules)
     ]
     joined = docs.join(index, docs[id_col].eqNullSafe(F.col("indexed_id")), "left")
-    return joined.select(*[docs[c] for c in docs.columns if c != into], F.array_sort(F.concat(*found)).alias(into))
+    return joined.select(*[docs[c] for c in docs.columns], F.array_sort(F.concat(*found)).alias(into))
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """``docs`` with each secret replaced by ``[secret]``; overlapping ones are replaced together."""
+    return with_plain_names(docs, (id_col, text_col), lambda d, i, t: _redact(d, i, t, rules))
+
+
+def _redact(docs: DataFrame, id_col: str, text_col: str, rules: tuple[SecretRule, ...]) -> DataFrame:
     text = F.col(text_col)
 
     def cut(seen: Column, span: Column) -> Column:
