@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by cross-polytope hashing.
 
 A vector is flipped by random signs and turned by fast Hadamard transforms; its
-bucket is the coordinate axis it then lies closest to, sign included.  Two such
-turns make one table's bucket, and each vector also enters the buckets of its
-next best axes, so a close pair that lies across a border still meets.  Pairs
+bucket is the coordinate axis it then lies closest to, sign included.  Three such
+turns make one table's bucket, and each vector also enters the buckets with the
+next best axis of one turn, so a close pair that lies across a border still meets.  Pairs
 that share a bucket and a label are compared exactly.
 
 Equal vectors are collapsed first.  Buckets are cut into blocks, and a block
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pairforge.llm.common import broadcast_if_small, in_blocks, map_groups, materialise
 from pairforge.llm.components import connected_components
 
-TABLES, PROBES = 8, 2
+TABLES, TURNS = 8, 3
 BLOCK_VECTORS = 1024
 
 
@@ -52,23 +52,23 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(n)
 
 
-def buckets(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES) -> np.ndarray:
-    """An array (vectors, tables, probes * probes) of bucket numbers."""
+def buckets(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
+    """An array (vectors, tables, TURNS + 1) of bucket numbers: the best axes, then one second-best each."""
     width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
     padded = np.zeros((len(vectors), width))
     padded[:, : vectors.shape[1]] = vectors
-    signs = np.random.default_rng(20).choice([-1.0, 1.0], (tables, 2, 3, width))
-    out = np.empty((len(vectors), tables, probes * probes), np.int64)
+    signs = np.random.default_rng(20).choice([-1.0, 1.0], (tables, TURNS, 3, width))
+    out = np.zeros((len(vectors), tables, TURNS + 1), np.int64)
     for t in range(tables):
-        axes = []
-        for turn in range(2):
+        for turn in range(TURNS):
             x = padded
             for flip in signs[t, turn]:
                 x = hadamard(x * flip)
-            best = np.argsort(-np.abs(x), axis=1, kind="stable")[:, :probes]
-            axes.append(2 * best + (np.take_along_axis(x, best, axis=1) < 0))
-        pairs = axes[0][:, :, None] * (2 * width) + axes[1][:, None, :]
-        out[:, t] = pairs.reshape(len(vectors), -1) * tables + t
+            best = np.argsort(-np.abs(x), axis=1, kind="stable")[:, :2]
+            axes = 2 * best + (np.take_along_axis(x, best, axis=1) < 0)
+            out[:, t] = out[:, t] * (2 * width) + axes[:, :1]
+            out[:, t, turn + 1] += axes[:, 1] - axes[:, 0]
+        out[:, t] = out[:, t] * tables + t
     return out
 
 
