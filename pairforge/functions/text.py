@@ -69,7 +69,8 @@ def dedup_key(c: Column | str) -> Column:
 
 def is_refusal(c: Column | str) -> Column:
     """True when the text contains a refusal phrase; null for null text."""
-    return _col(c).rlike(REFUSAL_REGEX)
+    # Simple case folding maps neither dotless nor dotted capital i to i, but the regex flags do.
+    return F.translate(_col(c), "\u0131\u0130", "__").rlike(REFUSAL_REGEX)
 
 
 def is_seed_text(stripped: Column | str) -> Column:

@@ -35,13 +35,19 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
+def _storable(text: str) -> str:
+    """Text with lone surrogates, which UTF-8 can't hold, replaced by question marks."""
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
 def check_example_line(text: str | None) -> tuple[str, str | None, str | None]:
     """Status, instruction and output of one already stripped line."""
     if text is None or text == "":
         return ("blank", None, None)
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
+        # No number is used, and very long ones can't be converted.
+        value = json.loads(text, parse_constant=_reject_constant, parse_int=lambda digits: 0)
+    except (ValueError, RecursionError):
         return ("invalid_json", None, None)
     if not isinstance(value, dict) or "instruction" not in value or "output" not in value:
         return ("missing_key", None, None)
@@ -50,7 +56,7 @@ def check_example_line(text: str | None) -> tuple[str, str | None, str | None]:
         return ("bad_instruction", None, None)
     if not isinstance(output, str) or not output.split():
         return ("bad_output", None, None)
-    return ("ok", instruction, output)
+    return ("ok", _storable(instruction), _storable(output))
 
 
 @F.pandas_udf(_PARSED)
