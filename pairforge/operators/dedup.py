@@ -4,6 +4,7 @@
 aggregation of ``min(struct(order..., payload...))`` per key instead.  The
 aggregate runs map-side first, so a hot key that holds a large share of the
 rows is collapsed inside each input partition before anything is shuffled.
+Keys are compared by their SHA-256 digest, so long texts are not shuffled as keys.
 """
 
 from __future__ import annotations
@@ -35,11 +36,12 @@ def first_per_key(
     """
     cols = list(columns) if columns is not None else list(df.columns)
     key_col = F.col(key) if isinstance(key, str) else key
+    digest = F.unhex(F.sha2(key_col.cast("string").cast("binary"), 256))
     payload = [c for c in cols if c not in order_by]
     candidate = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in payload])
     if where is not None:
         candidate = F.when(where, candidate)
-    grouped = df.groupBy(*[F.col(w) for w in within], key_col.alias("__pf_key")).agg(
+    grouped = df.groupBy(*[F.col(w) for w in within], digest.alias("__pf_key")).agg(
         F.min(candidate).alias("__pf_best")
     )
     if where is not None:

@@ -14,7 +14,6 @@ with an empty output; other errors wait 1 second between attempts.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import time
@@ -77,63 +76,6 @@ def call_with_retry(
 # --- backends -------------------------------------------------------------------------
 
 
-class StubBackend:
-    """A deterministic offline teacher: the answer is a pure function of the
-    prompt, so runs are repeatable and testable without a model.
-
-    ``rate_limit_every`` / ``error_every`` script failures for prompts whose
-    hash falls in that bucket; ``failures`` is how many attempts fail first.
-    """
-
-    WORDS = (
-        "the account update settings page device support plan steps check reset "
-        "open save try again first then next because when your you can should will "
-        "help simple clear small daily habit note link screen order refund bill"
-    ).split()
-
-    def __init__(
-        self,
-        model: str = "stub-teacher",
-        min_words: int = 30,
-        max_words: int = 160,
-        rate_limit_every: int = 0,
-        error_every: int = 0,
-        failures: int = 1,
-        batching: bool = True,
-    ):
-        self.model = model
-        self.batching = batching
-        self.min_words = min_words
-        self.max_words = max_words
-        self.rate_limit_every = rate_limit_every
-        self.error_every = error_every
-        self.failures = failures
-        self._seen: dict[str, int] = {}
-
-    @staticmethod
-    def _digest(text: str) -> int:
-        return int.from_bytes(hashlib.blake2b(text.encode("utf-8"), digest_size=8).digest(), "big")
-
-    def generate(self, messages: list[dict], max_tokens: int = 512, temperature: float = 1.0) -> str:
-        prompt = json.dumps(messages, ensure_ascii=False, sort_keys=True)
-        h = self._digest(prompt)
-        tries = self._seen.get(prompt, 0)
-        self._seen[prompt] = tries + 1
-        if self.rate_limit_every and h % self.rate_limit_every == 0 and tries < self.failures:
-            raise RateLimited("scripted rate limit")
-        if self.error_every and h % self.error_every == 1 and tries < self.failures:
-            raise BackendError("scripted error")
-        n = self.min_words + h % (self.max_words - self.min_words + 1)
-        words = [self.WORDS[((h >> (i % 50)) ^ (i * 2654435761)) % len(self.WORDS)] for i in range(min(n, max_tokens))]
-        return " ".join(words).capitalize() + "."
-
-    def generate_batch(self, batch: list[list[dict]], max_tokens: int = 512, temperature: float = 1.0) -> list[str]:
-        return [self.generate(m, max_tokens, temperature) for m in batch]
-
-    def close(self) -> None:
-        self._seen.clear()
-
-
 @dataclass
 class ChatCompletionsBackend:
     """A chat-completions HTTP endpoint.  The caller names the environment
@@ -191,48 +133,49 @@ def generate(
     backend_factory: Callable[[], object],
     messages_col: str = "messages",
     batch_size: int = 8,
-    partitions: int | None = None,
+    concurrent_calls: int = 16,
     max_tokens: int = 512,
     temperature: float = 1.0,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Append one teacher response per request row, with status and attempts.
 
-    ``partitions`` bounds concurrent calls.  Each row is retried on its own
+    The rows are dealt evenly to ``concurrent_calls`` tasks, one call at a time
+    each.  Columns named max_tokens and temperature override the arguments for
+    their row; a backend's batch holds rows of equal settings.  Each row is retried on its own
     (a failure does not blank its batch), and a short or failed batch call
     falls back to per-row calls.
     """
     out_schema = T.StructType(list(requests.schema.fields) + RESULT_FIELDS)
-    if partitions:
-        requests = requests.repartition(partitions)
+    requests = requests.repartition(concurrent_calls)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         backend = backend_factory()
         model = getattr(backend, "model", None)
         try:
             for pdf in batches:
-                results: list[CallResult] = []
                 msgs = [_to_messages(v) for v in pdf[messages_col]]
-                for start in range(0, len(msgs), batch_size):
-                    chunk = msgs[start : start + batch_size]
+                results: list[CallResult | None] = [None] * len(msgs)
+                tokens = pdf["max_tokens"].fillna(max_tokens) if "max_tokens" in pdf else [max_tokens] * len(msgs)
+                heat = pdf["temperature"].fillna(temperature) if "temperature" in pdf else [temperature] * len(msgs)
+                alike: dict[tuple[int, float], list[int]] = {}
+                for i, (limit, t) in enumerate(zip(tokens, heat)):
+                    alike.setdefault((int(limit), float(t)), []).append(i)
+                chunks = [(s, at[i : i + batch_size]) for s, at in alike.items() for i in range(0, len(at), batch_size)]
+                for (limit, t), at in chunks:
+                    settings = {"max_tokens": limit, "temperature": t}
                     got = None
                     if getattr(backend, "batching", False) and hasattr(backend, "generate_batch"):
                         try:
-                            got = backend.generate_batch(chunk, max_tokens=max_tokens, temperature=temperature)
+                            got = backend.generate_batch([msgs[i] for i in at], **settings)
                         except Exception:
                             got = None
-                        if got is not None and len(got) != len(chunk):
-                            got = None
-                    if got is not None:
-                        results.extend(CallResult("" if t is None else str(t), "ok", 1) for t in got)
+                    if got is not None and len(got) == len(at):
+                        for i, text in zip(at, got):
+                            results[i] = CallResult("" if text is None else str(text), "ok", 1)
                         continue
-                    for m in chunk:
-                        results.append(
-                            call_with_retry(
-                                lambda m=m: backend.generate(m, max_tokens=max_tokens, temperature=temperature),
-                                sleep=sleep,
-                            )
-                        )
+                    for i in at:
+                        results[i] = call_with_retry(lambda i=i: backend.generate(msgs[i], **settings), sleep=sleep)
                 out = pdf.copy()
                 out["output"] = [r.output for r in results]
                 out["status"] = [r.status for r in results]
@@ -246,9 +189,3 @@ def generate(
                 close()
 
     return requests.mapInPandas(run, out_schema)
-
-
-def no_sleep(seconds: float) -> None:
-    """A wait that does not pause: for offline backends whose rate limits
-    are scripted.  The waits a real run would take are still reported."""
-    return None

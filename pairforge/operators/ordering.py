@@ -166,12 +166,14 @@ def split_positions(
     position_col: str = "position",
     size_col: str = "group_size",
     split_col: str = "split",
+    share_single: bool = True,
 ) -> DataFrame:
     """Cut positioned rows into train and valid of exact sizes.
 
     If the share is positive and the group has more than one row, the first
     ``max(1, floor(n * (1 - v)))`` positions are train and the rest valid.
-    Otherwise every row appears in both splits.
+    Otherwise every row appears in both splits, or
+    in train alone without ``share_single``.
     """
     v = valid_share if isinstance(valid_share, Column) else F.lit(float(valid_share))
     n = F.col(size_col)
@@ -179,5 +181,5 @@ def split_positions(
     splits = F.when(
         cut,
         F.array(F.when(F.col(position_col) < train_count(n, v), F.lit("train")).otherwise(F.lit("valid"))),
-    ).otherwise(F.array(F.lit("train"), F.lit("valid")))
+    ).otherwise(F.array(*[F.lit(s) for s in (("train", "valid") if share_single else ("train",))]))
     return df.withColumn(split_col, F.explode(splits))

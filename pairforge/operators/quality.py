@@ -37,6 +37,21 @@ class QualityRules:
     filter_refusals: bool | Column = True
 
 
+#: The columns of a run configuration that hold its rules, in the order of the fields above.
+RULE_COLUMNS = (
+    "min_output_words",
+    "max_output_words",
+    "min_instruction_words",
+    "max_instruction_words",
+    "filter_refusals",
+)
+
+
+def rules_in_columns() -> QualityRules:
+    """Each row's own rules, from the run configuration joined onto it."""
+    return QualityRules(*[F.col(c) for c in RULE_COLUMNS])
+
+
 def _lit(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 

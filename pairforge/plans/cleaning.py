@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pairforge.functions.text import dedup_key, is_refusal, word_count
 from pairforge.operators.dedup import first_per_key
 from pairforge.operators.ordering import train_count
-from pairforge.operators.quality import QualityRules, rejection_counts, reject_reason
+from pairforge.operators.quality import RULE_COLUMNS, QualityRules, rejection_counts, reject_reason, rules_in_columns
 from pairforge.plans import sql_fragments as q
 from pairforge.sources.responses import LOG_ORDER
 from pairforge.session import work_dir
@@ -130,32 +130,16 @@ def rejections_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     The run-configuration table is small; Spark's size check broadcasts it
     onto the log rather than shuffling the log by experiment.
     """
-    raw = read_table(spark, data_dir, "responses").select(
-        "response_id", "experiment_id", "output", "instruction"
-    )
-    cfg = read_table(spark, data_dir, "experiments").select(
-        "experiment_id",
-        "min_output_words",
-        "max_output_words",
-        "min_instruction_words",
-        "max_instruction_words",
-        "filter_refusals",
-    )
-    rules = QualityRules(
-        F.col("min_output_words"),
-        F.col("max_output_words"),
-        F.col("min_instruction_words"),
-        F.col("max_instruction_words"),
-        F.col("filter_refusals"),
+    return experiment_rejections(read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "experiments"))
+
+
+def experiment_rejections(responses: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Rejection counts of the given responses per experiment, by its own rules."""
+    joined = responses.select("response_id", "experiment_id", "output", "instruction").join(
+        experiments.select("experiment_id", *RULE_COLUMNS), "experiment_id"
     )
-    joined = raw.join(cfg, "experiment_id")
-    tagged = joined.select(
-        "response_id",
-        "experiment_id",
-        reject_reason(word_count("output"), word_count("instruction"), F.col("output"), rules).alias(
-            "reject_reason"
-        ),
-    ).dropDuplicates(["response_id"])
+    reason = reject_reason(word_count("output"), word_count("instruction"), F.col("output"), rules_in_columns())
+    tagged = joined.select("response_id", "experiment_id", reason.alias("reject_reason")).distinct()
     return rejection_counts(tagged, by=("experiment_id",))
 
 
@@ -178,22 +162,27 @@ FROM (SELECT DISTINCT experiment_id FROM t) x, {q.REASONS_VALUES}
 # --- cleaning ----------------------------------------------------------------------
 
 
-def clean_pairs(responses: DataFrame, rules: QualityRules = QualityRules(), within: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct, quality-passing responses, first per exact output key in log order.
+def clean_ids(responses: DataFrame, rules: QualityRules = QualityRules(), within: tuple[str, ...] = ()) -> DataFrame:
+    """Ids and commit times of quality-passing responses, first per exact output key in log order.
 
     Filtering comes before dedup, so a rejected answer never displaces a
     good one.  Replays need no separate collapse: copies of a response are
     equal in every column, order keys included, so first-per-key picks the
-    same row from any of them, and its map-side combine drops the copies
-    before the one shuffle.  The rules run inside that aggregate over
-    projected word counts, so each count is computed once per row.
+    same row from any of them.  Only digests, ids and times are shuffled.
     """
-    cols = list(dict.fromkeys([*PAIR_COLUMNS, *LOG_ORDER, *within]))
-    counted = responses.select(*cols, word_count("output").alias("__ow"), word_count("instruction").alias("__iw"))
+    cols = list(dict.fromkeys([*LOG_ORDER, *within]))
+    counted = responses.select(*cols, "output", word_count("output").alias("__ow"), word_count("instruction").alias("__iw"))
     passes = reject_reason(F.col("__ow"), F.col("__iw"), F.col("output"), rules).isNull()
     return first_per_key(counted, dedup_key("output"), list(LOG_ORDER), within=within, columns=cols, where=passes)
 
 
+def clean_pairs(responses: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of :func:`clean_ids` with their texts, which are fetched for them alone."""
+    first = clean_ids(responses, rules).select("response_id")
+    texts = responses.select(*PAIR_COLUMNS, "committed_at").join(first, "response_id", "left_semi")
+    return texts.dropDuplicates(["response_id"])
+
+
 def commit_clean_pairs(
     spark: SparkSession,
     responses: DataFrame,
@@ -235,7 +224,7 @@ SELECT response_id, instruction, output, source_seed, teacher_model FROM r WHERE
 
 def dedup_exact_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact dedup inside each (run, batch) only; equal outputs in other batches stay."""
-    kept = clean_pairs(read_table(spark, data_dir, "responses"), within=("run_id", "batch_id"))
+    kept = clean_ids(read_table(spark, data_dir, "responses"), within=("run_id", "batch_id"))
     return kept.select("response_id", "run_id", "batch_id")
 
 
@@ -305,7 +294,7 @@ def seed_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     reason), and the stored ids come from one first-per-key aggregate.
     """
     raw = read_table(spark, data_dir, "responses")
-    kept = clean_pairs(raw).select("response_id", F.lit(True).alias("__stored"))
+    kept = clean_ids(raw).select("response_id", F.lit(True).alias("__stored"))
     tagged = _tag_log(raw, QualityRules(), "source_seed")
     marked = tagged.join(kept, "response_id", "left")
     return (

@@ -1,16 +1,16 @@
 """End-to-end generation: seeds to committed pairs through a teacher model.
 
-The plan (resume anti-join, expansion, batches) and the few-shot prompts
-are built with DataFrame operators; the model is called once per planned
-instruction by a partition-parallel job; raw responses are written before
-anything filters or counts them, so no model call is ever repeated by a
-second action; then the quality rules, the experiment's dedup strategy and
-one atomic store commit per experiment follow.
+Every experiment runs by its own configuration: resume, samples, batches, token
+limit and temperature, quality rules and dedup strategy.  The plan and the
+few-shot prompts are DataFrame operators; raw answers are written before
+anything filters or counts them, so no second action repeats a model call.
+Each experiment's surviving pairs are one atomic store commit.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,151 +18,204 @@ from pyspark.sql import functions as F
 
 from pairforge.operators.embedding import HashingEncoder, embed_texts
 from pairforge.operators.expansion import assign_batches, expand_seeds, plan_positions
-from pairforge.operators.inference import StubBackend, generate, no_sleep
+from pairforge.operators.inference import generate
 from pairforge.operators.prompts import build_messages, example_turns, render
+from pairforge.plans import sql_fragments as q
+from pairforge.plans.cleaning import experiment_rejections
 from pairforge.plans.examples import run_examples
-from pairforge.plans.similarity import dedup_by_strategy
-from pairforge.session import work_dir
+from pairforge.plans.similarity import dedup_by_strategy, dedup_sql
+from pairforge.session import materialise, work_dir
 from pairforge.sources.seeds import SEED_ORDER, require_seeds, seeds_from_lines
-from pairforge.sources.store import PairStore, completed_seeds
+from pairforge.sources.store import PairStore, committed_pairs, completed_by_experiment
 from pairforge.sources.tables import read_table
 
 
-def _stub() -> StubBackend:
-    return StubBackend()
+def without_completed(rows: DataFrame, done: DataFrame, seed_col: str) -> DataFrame:
+    """Drop rows whose experiment resumes and already holds a pair of their seed.
 
+    ``rows`` has the experiment's ``resume`` setting; ``done`` comes from
+    :func:`completed_by_experiment`.
+    """
+    skipped = done.select("experiment_id", F.col("source_seed").alias(seed_col), F.lit(True).alias("resume"))
+    return rows.join(skipped, ["experiment_id", seed_col, "resume"], "left_anti")
 
-def plan_requests(
-    seeds: DataFrame, experiments: DataFrame, done: DataFrame | None, turns: DataFrame | None
-) -> DataFrame:
+
+def plan_requests(seeds: DataFrame, experiments: DataFrame, done: DataFrame | None, turns: DataFrame | None) -> DataFrame:
     """Resume, expand per the seed's experiment, batch, and build messages."""
-    cfg = experiments.select(
-        "experiment_id", "samples_per_seed", "augment", "batch_size", "system_prompt", "teacher_model",
+    with_cfg = seeds.join(
+        experiments.select(
+            "experiment_id", "resume", "samples_per_seed", "augment", "batch_size", "system_prompt", "max_tokens", "temperature",
+            F.col("teacher_model").alias("configured_model"),
+        ),
+        "experiment_id",
     )
     if done is not None:
-        seeds = seeds.join(done.withColumnRenamed("source_seed", "seed"), "seed", "left_anti")
-    with_cfg = seeds.join(cfg, "experiment_id")
+        with_cfg = without_completed(with_cfg, done, "seed")
     kcol = F.col("samples_per_seed")
     positioned = plan_positions(with_cfg, list(SEED_ORDER), kcol, group_by=["experiment_id"])
     expanded = expand_seeds(positioned, kcol, augment=F.col("augment"))
     batched = assign_batches(expanded, F.col("batch_size"), kcol)
     return build_messages(batched, turns).select(
-        "seed_line_id", "sample_idx", "experiment_id", "batch_id", F.col("seed").alias("source_seed"),
-        "instruction", "messages", F.col("teacher_model").alias("configured_model"),
+        "seed_line_id", "sample_idx", "experiment_id", "position", "batch_id", F.col("seed").alias("source_seed"),
+        "instruction", "messages", "configured_model", "max_tokens", "temperature",
     )
 
 
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return committed_pairs(read_table(spark, data_dir, "pair_store"), read_table(spark, data_dir, "store_commits"))
+
+
 def planned_requests(
-    spark: SparkSession, data_dir: str, resume: bool = True, k: int = 5, also_done: DataFrame | None = None
+    spark: SparkSession, data_dir: str, resume: bool = True, k: int = 5, also_done: DataFrame | None = None,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
-    """Every planned instruction of the seed files with its messages.
+    """Every planned instruction with its messages.
 
-    With ``resume``, seeds with a committed pair in the table store, or in
-    ``also_done`` (source seeds of another store), are skipped.
+    ``seeds`` defaults to the table of seed lines; seeds read from text files
+    fit as well.  With ``resume``, experiments that resume skip seeds with a
+    pair of theirs in the table store or in ``also_done`` (pairs of another store).
     """
-    seeds = require_seeds(seeds_from_lines(read_table(spark, data_dir, "seed_lines")))
-    done = (
-        completed_seeds(read_table(spark, data_dir, "pair_store"), read_table(spark, data_dir, "store_commits"))
-        if resume
-        else None
-    )
+    if seeds is None:
+        seeds = seeds_from_lines(read_table(spark, data_dir, "seed_lines"))
+    done = completed_by_experiment(_stored(spark, data_dir)) if resume else None
     if done is not None and also_done is not None:
-        done = done.unionByName(also_done.select("source_seed")).distinct()
+        done = done.unionByName(completed_by_experiment(also_done))
     turns = example_turns(run_examples(spark, data_dir, k))
-    return plan_requests(seeds, read_table(spark, data_dir, "experiments"), done, turns)
+    return plan_requests(require_seeds(seeds), read_table(spark, data_dir, "experiments"), done, turns)
 
 
 def generate_responses(
-    spark: SparkSession,
-    data_dir: str,
-    backend_factory: Callable[[], object] = _stub,
-    partitions: int | None = None,
+    spark: SparkSession, data_dir: str, backend_factory: Callable[[], object], concurrent_calls: int = 16
 ) -> DataFrame:
-    """One teacher response per planned instruction, with seed and model lineage.
-
-    The offline stub backend is the default; pass a factory for a real
-    endpoint.  Responses are written once to the run's working folder and
-    returned from there.
-    """
+    """One teacher response per planned instruction, with seed and model lineage, written once."""
     requests = planned_requests(spark, data_dir, resume=False)
-    answered = generate(requests, backend_factory, partitions=partitions)
-    out = f"{work_dir(spark, 'responses')}/raw"
-    answered.drop("messages").write.parquet(out)
-    return spark.read.parquet(out)
-
-
-def _flaky() -> StubBackend:
-    # Scripted rate limits and errors for a fraction of prompts, one call per row.
-    return StubBackend(rate_limit_every=5, error_every=7, failures=2, batching=False)
+    return materialise(generate(requests, backend_factory, concurrent_calls=concurrent_calls).drop("messages"), "responses")
 
 
 def generate_with_retry(
     spark: SparkSession,
     data_dir: str,
-    backend_factory: Callable[[], object] = _flaky,
-    sleep: Callable[[float], None] = no_sleep,
+    backend_factory: Callable[[], object],
+    sleep: Callable[[float], None] = time.sleep,
+    concurrent_calls: int = 16,
 ) -> DataFrame:
     """Model calls with up to three attempts and 1/2/4 s rate-limit waits;
-    final failures become empty outputs.  The default backend scripts
-    failures offline, so waits are reported, not slept."""
+    final failures become empty outputs."""
     seeds = seeds_from_lines(read_table(spark, data_dir, "seed_lines"))
     cfg = read_table(spark, data_dir, "experiments").select("experiment_id", "samples_per_seed", "system_prompt")
     plan = expand_seeds(seeds.join(cfg, "experiment_id"), F.col("samples_per_seed"), augment=False)
     requests = build_messages(plan, None).select("seed_line_id", "sample_idx", "instruction", "messages")
-    answered = generate(requests, backend_factory, batch_size=1, sleep=sleep)
-    out = f"{work_dir(spark, 'retry')}/raw"
-    answered.drop("messages").write.parquet(out)
-    return spark.read.parquet(out)
-
-
-def _tuned() -> StubBackend:
-    return StubBackend(model="tuned-student", max_words=256)
+    answered = generate(requests, backend_factory, batch_size=1, sleep=sleep, concurrent_calls=concurrent_calls)
+    return materialise(answered.drop("messages"), "retried-responses")
 
 
 def score_prompts(
-    spark: SparkSession, data_dir: str, backend_factory: Callable[[], object] = _tuned, max_tokens: int = 256
+    spark: SparkSession, data_dir: str, backend_factory: Callable[[], object], max_tokens: int = 256, concurrent_calls: int = 16
 ) -> DataFrame:
     """A tuned model's answers to user-only prompts (one per seed line), for a look at quality."""
     seeds = seeds_from_lines(read_table(spark, data_dir, "seed_lines"))
     msgs = build_messages(seeds.withColumnRenamed("seed", "instruction"), None, system_col=None)
     prompts = msgs.select("seed_line_id", "instruction", "messages", render(F.col("messages")).alias("prompt"))
-    answered = generate(prompts, backend_factory, max_tokens=max_tokens)
-    return answered.select("seed_line_id", "prompt", F.col("output").alias("answer"), "status")
+    answered = generate(prompts, backend_factory, max_tokens=max_tokens, concurrent_calls=concurrent_calls)
+    return materialise(answered.select("seed_line_id", "prompt", F.col("output").alias("answer"), "status"), "scored-prompts")
+
+
+def answer_and_filter(
+    requests: DataFrame, experiments: DataFrame, backend_factory: Callable[[], object], run_id: str, concurrent_calls: int = 16
+) -> DataFrame:
+    """Call the teacher once per request; return the pairs that their experiment's rules and dedup keep."""
+    answered = generate(requests, backend_factory, concurrent_calls=concurrent_calls).drop("messages")
+    raw = materialise(answered.withColumn("response_id", F.xxhash64(F.lit(run_id), "seed_line_id", "sample_idx")), "raw-answers")
+    # Copies compete in plan order, so the position stands in for the time of commit.
+    ordered = raw.withColumn("committed_at", F.timestamp_micros("position"))
+    vectors = embed_texts(raw.select("response_id", "output"), "output", "vec", HashingEncoder)
+    kept = dedup_by_strategy(ordered, experiments, vectors, own_rules=True)
+    return materialise(_as_pairs(raw.join(kept.select("response_id"), "response_id", "left_semi")), "kept-answers")
+
+
+def _as_pairs(responses: DataFrame) -> DataFrame:
+    return responses.select(
+        F.col("response_id").alias("pair_id"), "experiment_id", "instruction", "output", "source_seed", "teacher_model"
+    )
+
+
+def commit_by_experiment(pairs: DataFrame, store: PairStore, run_id: str) -> None:
+    """One commit for each experiment with pairs; commits that already finished are skipped."""
+    for (exp,) in pairs.select("experiment_id").distinct().orderBy("experiment_id").collect():
+        store.append(pairs.filter(F.col("experiment_id") == exp), f"{run_id}-{exp}", experiment_id=exp, run_id=run_id)
 
 
 def generate_dataset(
     spark: SparkSession,
     data_dir: str,
-    backend_factory: Callable[[], object] = _stub,
+    backend_factory: Callable[[], object],
     store_root: str | None = None,
     run_id: str | None = None,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
-    """Seed files to stored pairs: resume, expand, prompt, call, filter, dedup, commit.
+    """Seeds to stored pairs: resume, expand, prompt, call, filter, dedup, commit.
 
-    Each experiment's surviving pairs are committed to the pair store as
-    one atomic commit (skipped if that run's commit already finished); a
-    rerun into the same ``store_root`` resumes, skipping committed seeds.
-    Returns the store's committed pairs.
+    A rerun into the same ``store_root`` resumes, skipping seeds that the same
+    experiment has committed there.  Returns the store's committed pairs.
     """
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("run-%Y%m%dT%H%M%S")
-    root = work_dir(spark, "generation")
-    store = PairStore(spark, store_root or f"{root}/store")
-    # A rerun into the same store skips seeds that store already holds.
-    requests = planned_requests(spark, data_dir, resume=True, also_done=store.committed())
-    answered = generate(requests, backend_factory)
-    raw_path = f"{root}/raw"
-    answered.drop("messages").withColumn("committed_at", F.current_timestamp()).withColumn(
-        "response_id", F.xxhash64(F.lit(run_id), "seed_line_id", "sample_idx")
-    ).write.parquet(raw_path)
-    raw = spark.read.parquet(raw_path)
-    vectors = embed_texts(raw.select("response_id", "output"), "output", "vec", HashingEncoder)
-    kept = dedup_by_strategy(raw, read_table(spark, data_dir, "experiments"), vectors)
-    pairs = raw.join(kept.select("response_id"), "response_id").select(
-        F.col("response_id").alias("pair_id"), "experiment_id", "instruction", "output", "source_seed", "teacher_model"
-    )
-    kept_path = f"{root}/kept"
-    pairs.write.parquet(kept_path)
-    pairs = spark.read.parquet(kept_path)
-    for (exp,) in pairs.select("experiment_id").distinct().orderBy("experiment_id").collect():
-        store.append(pairs.filter(F.col("experiment_id") == exp), f"{run_id}-{exp}", experiment_id=exp, run_id=run_id)
+    store = PairStore(spark, store_root or f"{work_dir(spark, 'generation')}/store")
+    requests = planned_requests(spark, data_dir, also_done=store.committed(), seeds=seeds)
+    pairs = answer_and_filter(requests, read_table(spark, data_dir, "experiments"), backend_factory, run_id)
+    commit_by_experiment(pairs, store, run_id)
     return store.committed()
+
+
+def generate_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every experiment would store if the logged answers were its teacher's.
+
+    Rejection counts are written beside the store.
+    """
+    experiments = read_table(spark, data_dir, "experiments")
+    log = read_table(spark, data_dir, "responses").join(experiments.select("experiment_id", "resume"), "experiment_id")
+    todo = without_completed(log, completed_by_experiment(_stored(spark, data_dir)), "source_seed")
+    root = work_dir(spark, "generation-from-log")
+    experiment_rejections(todo, experiments).write.parquet(f"{root}/rejections")
+    kept = dedup_by_strategy(todo, experiments, read_table(spark, data_dir, "response_vectors"), own_rules=True)
+    texts = todo.join(kept.select("response_id"), "response_id", "left_semi").dropDuplicates(["response_id"])
+    store = PairStore(spark, f"{root}/store")
+    commit_by_experiment(materialise(_as_pairs(texts), "kept-from-log"), store, "from-log")
+    return store.committed().select(
+        F.col("pair_id").alias("response_id"), "experiment_id", "instruction", "output", "source_seed", "teacher_model"
+    )
+
+
+_LEFT_BY_RESUME = """NOT (e.resume AND EXISTS (
+    SELECT 1 FROM pair_store p JOIN store_commits c ON p.commit_id = c.commit_id
+    WHERE c.finished_at IS NOT NULL AND c.experiment_id = r.experiment_id AND p.source_seed = r.source_seed))"""
+
+_OWN_REASON = q.reason(
+    "r.output", "r.instruction", "e.min_output_words", "e.max_output_words", "e.min_instruction_words",
+    "e.max_instruction_words", "e.filter_refusals",
+)
+
+GENERATE_FROM_LOG_SQL = f"""
+SELECT DISTINCT response_id, experiment_id, instruction, output, source_seed, teacher_model
+FROM responses JOIN ({dedup_sql(_OWN_REASON, _LEFT_BY_RESUME)}) USING (response_id, experiment_id)
+"""
+
+
+def undersampled_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeds that resume skips although fewer pairs are stored than the experiment asks for."""
+    experiments = read_table(spark, data_dir, "experiments").filter("resume").select("experiment_id", "samples_per_seed")
+    seeds = seeds_from_lines(read_table(spark, data_dir, "seed_lines")).withColumnRenamed("seed", "source_seed")
+    keys = ["experiment_id", "source_seed"]
+    listed = seeds.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines")).join(experiments, "experiment_id")
+    wanted = listed.select(*keys, (F.col("lines") * F.col("samples_per_seed")).cast("long").alias("wanted"))
+    stored = _stored(spark, data_dir).groupBy(*keys).agg(F.count(F.lit(1)).alias("stored"))
+    return wanted.join(stored, keys).filter("stored < wanted")
+
+
+UNDERSAMPLED_SEEDS_SQL = f"""
+WITH s AS (SELECT * FROM {q.SEEDS} WHERE length(seed) > 0 AND NOT starts_with(seed, '#')),
+w AS (SELECT experiment_id, seed AS source_seed, (count(*) * any_value(samples_per_seed))::BIGINT AS wanted
+      FROM s JOIN experiments USING (experiment_id) WHERE resume GROUP BY 1, 2),
+d AS (SELECT c.experiment_id, p.source_seed, count(*) AS stored FROM pair_store p JOIN store_commits c USING (commit_id)
+      WHERE c.finished_at IS NOT NULL GROUP BY 1, 2)
+SELECT experiment_id, source_seed, wanted, stored FROM w JOIN d USING (experiment_id, source_seed) WHERE stored < wanted
+"""

@@ -88,13 +88,13 @@ def shuffle_records(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 
 
 def chat_splits(
-    records: DataFrame, id_col: str, valid_share: float = 0.1, seed: int = DEFAULT_SEED
+    records: DataFrame, id_col: str, valid_share: float = 0.1, seed: int = DEFAULT_SEED, share_single: bool = True
 ) -> DataFrame:
     """(id, split, messages): shuffled records cut into exact-size splits."""
     positioned = with_shuffle_position(
         records.select(id_col), [id_col], seed=seed, size_col="group_size"
     )
-    split = split_positions(positioned, valid_share)
+    split = split_positions(positioned, valid_share, share_single=share_single)
     return split.join(records.select(id_col, "messages"), id_col).select(id_col, "split", "messages")
 
 
@@ -155,5 +155,5 @@ def training_set_from_responses(
     )
     # Ranked and joined back: written once so the cleaning runs once.
     records = materialise(records, "response-records")
-    out = export_splits(chat_splits(records, "response_id", valid_share), out_dir or work_dir(spark, "response-training"))
+    out = export_splits(chat_splits(records, "response_id", valid_share, share_single=False), out_dir or work_dir(spark, "response-training"))
     return out["records"]

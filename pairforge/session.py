@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or keep state (pair-store commits, streaming
 checkpoints, iterative dedup rounds) write under the folder the cluster names
-in ``spark.checkpoint.dir``.  Only when that setting is absent (a laptop or a
-test run) does :func:`work_dir` pick a fresh private folder and register it.
+in ``spark.checkpoint.dir``.  Only a local session may leave that setting out;
+:func:`work_dir` then picks a fresh private folder and registers it.
 """
 
 from __future__ import annotations
@@ -34,7 +34,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering a private one if unset."""
+    """The session's checkpoint folder; a local session without one gets a private folder.
+
+    On a cluster the setting is required, as executors don't share their disks.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
@@ -42,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="pairforge-ckpt-")
         sc.setCheckpointDir(current)
         spark.conf.set("spark.checkpoint.dir", current)

@@ -8,7 +8,6 @@ table of raw file lines (as collected by an ingestion job), and
 from __future__ import annotations
 
 import logging
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,7 @@ def require_seeds(seeds: DataFrame) -> DataFrame:
     return seeds
 
 
-def read_seed_files(spark: SparkSession, paths: Sequence[str], experiment_id: int | None = None) -> DataFrame:
+def read_seed_files(spark: SparkSession, paths: Sequence[str], experiment_id: int) -> DataFrame:
     """Read seed text files, warning on and skipping listed files that are missing.
 
     Each file is read whole and split into lines, so line numbers (1-based,
@@ -59,8 +58,8 @@ def read_seed_files(spark: SparkSession, paths: Sequence[str], experiment_id: in
     """
     present = []
     for p in paths:
-        local = p[len("file:"):] if p.startswith("file:") else p
-        if "://" in p or os.path.exists(local):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             present.append(p)
         else:
             log.warning("seed file not found: %s", p)

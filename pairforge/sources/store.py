@@ -61,6 +61,11 @@ def completed_seeds(pair_store: DataFrame, store_commits: DataFrame) -> DataFram
     return done.select("source_seed").distinct()
 
 
+def completed_by_experiment(pairs: DataFrame) -> DataFrame:
+    """Distinct (experiment_id, source_seed) of committed pairs: what each experiment's resume skips."""
+    return pairs.select("experiment_id", "source_seed").distinct()
+
+
 class PairStore:
     """An append-only pair store under ``root`` (pairs/ and commits/ folders)."""
 

@@ -2,30 +2,27 @@
 each micro-batch's pairs to the store, so a stopped run resumes from what
 was saved.
 
-The store is the only state.  Every micro-batch re-reads the committed
-seeds (so seeds committed by other runs are skipped), calls the model,
-writes the raw answers under the batch id, filters them, drops outputs
-whose key an earlier commit already holds, and commits once; a replayed
-micro-batch whose commit finished is skipped, an unfinished one redone.
+The store is the only state.  Every micro-batch re-reads what each experiment
+has committed, calls the model for the rest, and keeps answers by the
+experiment's own rules and dedup strategy.  Unless that strategy is "none",
+outputs that the experiment already stores are dropped too.  A replayed
+micro-batch skips the commits that finished and redoes the others.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.functions.text import dedup_key
-from pairforge.operators.dedup import first_per_key
-from pairforge.operators.inference import StubBackend, generate
 from pairforge.operators.prompts import example_turns
-from pairforge.operators.quality import quality_filter
 from pairforge.plans.examples import run_examples
-from pairforge.plans.generation import plan_requests
+from pairforge.plans.generation import answer_and_filter, commit_by_experiment, plan_requests
+from pairforge.session import materialise
 from pairforge.sources.seeds import seeds_from_lines
-from pairforge.sources.store import PairStore, completed_seeds
+from pairforge.sources.store import PairStore, committed_pairs, completed_by_experiment
 from pairforge.sources.tables import read_table
 from pairforge.streaming.sources import run_available
 
@@ -36,40 +33,25 @@ def run_incremental_generation(
     data_dir: str,
     store: PairStore,
     checkpoint: str,
-    backend_factory: Callable[[], object] = StubBackend,
+    backend_factory: Callable[[], object],
 ) -> DataFrame:
     """Run generation over the seed-line stream; returns the store's committed pairs."""
     experiments = read_table(spark, data_dir, "experiments")
-    prior_pairs = read_table(spark, data_dir, "pair_store")
-    prior_commits = read_table(spark, data_dir, "store_commits")
+    prior = committed_pairs(read_table(spark, data_dir, "pair_store"), read_table(spark, data_dir, "store_commits"))
     turns = example_turns(run_examples(spark, data_dir))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        commit_id = f"incremental-{batch_id:012d}"
-        if df.isEmpty() or store.is_committed(commit_id):
+        if df.isEmpty():
             return
-        done = completed_seeds(prior_pairs, prior_commits).unionByName(
-            store.committed().select("source_seed")
-        ).distinct()
+        run_id = f"incremental-{batch_id:012d}"
+        stored = store.committed()
+        done = completed_by_experiment(prior).unionByName(completed_by_experiment(stored))
         requests = plan_requests(seeds_from_lines(df), experiments, done, turns)
-        # Model calls are not repeatable: each attempt writes its raw answers
-        # once to its own folder, and everything after reads that copy.
-        raw_path = f"{store.root}/raw/{commit_id}/{uuid.uuid4().hex}"
-        answered = generate(requests, backend_factory).drop("messages")
-        answered.withColumn("committed_at", F.current_timestamp()).withColumn(
-            "response_id", F.xxhash64(F.lit(commit_id), "seed_line_id", "sample_idx")
-        ).write.parquet(raw_path)
-        raw = spark.read.parquet(raw_path)
-        passed = quality_filter(raw)
-        kept = first_per_key(
-            passed,
-            dedup_key("output"),
-            ["committed_at", "response_id"],
-            columns=["response_id", "instruction", "output", "source_seed", "teacher_model", "committed_at"],
-        ).withColumn("__key", dedup_key("output"))
-        earlier = store.committed().select(dedup_key("output").alias("__key"))
-        fresh = kept.join(earlier, "__key", "left_anti")
-        store.append(fresh.withColumnRenamed("response_id", "pair_id"), commit_id)
+        kept = answer_and_filter(requests, experiments, backend_factory, run_id)
+        deduplicated = experiments.filter("dedup_strategy <> 'none'").select("experiment_id")
+        earlier = stored.join(deduplicated, "experiment_id", "left_semi").select("experiment_id", dedup_key("output").alias("output_key"))
+        fresh = kept.withColumn("output_key", dedup_key("output")).join(earlier, ["experiment_id", "output_key"], "left_anti")
+        commit_by_experiment(materialise(fresh, "fresh-answers"), store, run_id)
 
     run_available(seed_lines.writeStream.foreachBatch(batch), checkpoint)
     return store.committed()

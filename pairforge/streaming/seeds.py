@@ -3,6 +3,8 @@ for generation, current as seed files arrive."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairforge.sources.seeds import seeds_from_lines
@@ -30,13 +32,13 @@ def run_seed_table(spark: SparkSession, lines: DataFrame, table: str, checkpoint
 def run_pending_seeds(
     spark: SparkSession,
     lines: DataFrame,
-    completed: DataFrame,
+    completed: Callable[[], DataFrame],
     table: str,
     checkpoint: str,
 ) -> DataFrame:
     """For each arriving file, write its seeds that have no committed pair.
 
-    ``completed`` (distinct committed source seeds) is re-read at every
+    ``completed`` opens the distinct committed source seeds anew at every
     micro-batch, so pairs committed meanwhile are honoured.  Each batch is
     written once; a replayed batch finds its complete output and skips.
     """
@@ -44,7 +46,7 @@ def run_pending_seeds(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         seeds = seed_table_stream(df)
-        pending = seeds.join(completed.withColumnRenamed("source_seed", "seed"), "seed", "left_anti")
+        pending = seeds.join(completed().withColumnRenamed("source_seed", "seed"), "seed", "left_anti")
         out.write(pending.select("seed_line_id", "seed", "file_name", "line_no"), batch_id)
 
     run_available(lines.writeStream.foreachBatch(batch), checkpoint)

@@ -8,9 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from pairforge.operators.inference import RateLimited, StubBackend, call_with_retry, generate
+from pairforge.operators.inference import RateLimited, call_with_retry, generate
 from pairforge.sources.dataset import EmptyDatasetError, read_dataset, read_jsonl, write_jsonl
 from pairforge.sources.store import PairStore
+from tests.teacher import Teacher
 
 
 class _Script:
@@ -44,13 +45,13 @@ def test_generate_job_one_row_per_request(spark):
     rows = [(i, [{"role": r, "content": c} for r, c in m]) for i, m in enumerate(msgs)]
     df = spark.createDataFrame(rows, "id int, messages array<struct<role:string,content:string>>")
     def flaky():
-        return StubBackend(rate_limit_every=3, failures=1, batching=False)
+        return Teacher(refuse_first=True)
 
-    out = generate(df, flaky, batch_size=4, partitions=3, sleep=lambda s: None).collect()
+    out = generate(df, flaky, batch_size=4, concurrent_calls=3, sleep=lambda s: None).collect()
     assert sorted(r["id"] for r in out) == list(range(40))
     assert all(r["status"] == "ok" and r["output"] for r in out)
     assert any(r["attempts"] == 2 and r["waited_s"] == 1.0 for r in out)
-    again = {r["id"]: r["output"] for r in generate(df, StubBackend).collect()}
+    again = {r["id"]: r["output"] for r in generate(df, Teacher).collect()}
     assert again == {r["id"]: r["output"] for r in out}
 
 
@@ -103,11 +104,38 @@ def test_generation_resumes_into_the_same_store(spark, sf_dir):
     from pairforge.plans.generation import generate_dataset
 
     root = tempfile.mkdtemp(prefix="gen-store-")
-    first = generate_dataset(spark, sf_dir, store_root=root, run_id="run-a").collect()
+    first = generate_dataset(spark, sf_dir, Teacher, store_root=root, run_id="run-a").collect()
     assert first
     # the rerun finds every seed it produced pairs for already committed
-    second = generate_dataset(spark, sf_dir, store_root=root, run_id="run-b").collect()
-    seeds_a = {r["source_seed"] for r in first}
-    new_b = [r for r in second if r["commit_id"].startswith("run-b")]
-    assert not any(r["source_seed"] in seeds_a for r in new_b)
+    second = generate_dataset(spark, sf_dir, Teacher, store_root=root, run_id="run-b").collect()
+    experiments = spark.read.parquet(f"{sf_dir}/experiments.parquet")
+    resuming = {r["experiment_id"] for r in experiments.filter("resume").collect()}
+    seeds_a = {(r["experiment_id"], r["source_seed"]) for r in first}
+    new_b = [r for r in second if r["commit_id"].startswith("run-b") and r["experiment_id"] in resuming]
+    assert not any((r["experiment_id"], r["source_seed"]) in seeds_a for r in new_b)
     assert len({r["pair_id"] for r in second}) == len(second)
+
+
+def test_each_request_keeps_its_own_token_limit(spark):
+    df = spark.createDataFrame(
+        [(i, [{"role": "user", "content": f"question {i}"}], limit) for i, limit in enumerate([5, 7, 5, None])],
+        "id int, messages array<struct<role:string,content:string>>, max_tokens int",
+    )
+    got = {r["id"]: len(r["output"].split()) for r in generate(df, Teacher, concurrent_calls=1).collect()}
+    assert got[0] == 5 and got[1] == 7 and got[2] == 5 and got[3] >= 30
+
+
+def test_seed_text_files_are_generated_for_their_experiment(spark, sf_dir):
+    from pairforge.plans.generation import planned_requests
+    from pairforge.sources.seeds import read_seed_files
+
+    folder = tempfile.mkdtemp(prefix="seed-files-")
+    with open(f"{folder}/seeds.txt", "w", encoding="utf-8") as fh:
+        fh.write("how do tides work at night\n# comment\nwhy do cats purr so much\n")
+    experiment = spark.read.parquet(f"{sf_dir}/experiments.parquet").filter("samples_per_seed > 0 AND batch_size > 0").first()
+    # the second file does not exist: it is reported and skipped
+    seeds = read_seed_files(spark, [f"file://{folder}/seeds.txt", f"file://{folder}/missing.txt"], experiment["experiment_id"])
+    rows = planned_requests(spark, sf_dir, seeds=seeds).collect()
+    assert len(rows) == 2 * experiment["samples_per_seed"]
+    assert {r["source_seed"] for r in rows} == {"how do tides work at night", "why do cats purr so much"}
+    assert {(r["max_tokens"], r["temperature"]) for r in rows} == {(experiment["max_tokens"], experiment["temperature"])}

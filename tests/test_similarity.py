@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pairforge.operators.embedding import HashingEncoder, embed_texts
 from pairforge.operators.similarity import (
-    RoundLimitError,
+    NoProgressError,
     connected_components,
     exact_similar_pairs,
     greedy_keep,
@@ -86,10 +86,8 @@ def test_exact_pairs_and_greedy_match_brute_force(spark):
         assert got == want and len(want) > 50
     pairs = exact_similar_pairs(df, 0.92, block_rows=64)
     want = _greedy(rows, _brute_pairs(rows, 0.92))
-    # distributed rounds only, rounds then a local finish, and local only
-    for local_edges in (0, 40, 100_000):
-        kept = {r["id"] for r in greedy_keep(df.select("id", "ts"), pairs, local_edges=local_edges).collect()}
-        assert kept == want
+    kept = {r["id"] for r in greedy_keep(df.select("id", "ts"), pairs).collect()}
+    assert kept == want
     # "drop anything with a similar earlier row" is a different, wrong rule
     assert kept != {r[0] for r in rows} - {b for _, b in _brute_pairs(rows, 0.92)}
 
@@ -118,12 +116,7 @@ def test_components_match_union_find(spark):
     vecs = _clustered(200)
     df, rows = _frame(spark, vecs)
     pairs = exact_similar_pairs(df, 0.92)
-    results = [
-        {r["id"]: r["component_id"] for r in connected_components(df.select("id", "ts"), pairs, local_edges=le).collect()}
-        for le in (0, 100_000)
-    ]
-    assert results[0] == results[1]
-    comps = results[0]
+    comps = {r["id"]: r["component_id"] for r in connected_components(df.select("id", "ts"), pairs).collect()}
     parent = {r[0]: r[0] for r in rows}
 
     def find(x):
@@ -153,14 +146,17 @@ def test_hashing_encoder_gives_unit_vectors(spark):
     assert df.select(F.lit(1)).count() == 4
 
 
-def test_round_limit_fails_instead_of_partial_result(spark):
+def test_long_chains_finish_and_cycles_fail(spark):
     # a chain 0 -> 1 -> 2 -> ... needs one round per link
     n = 12
     vecs = [[math.cos(math.radians(10 * i)), math.sin(math.radians(10 * i))] for i in range(n)]
-    df, _ = _frame(spark, vecs)
-    pairs = exact_similar_pairs(df, 0.95)
-    with pytest.raises(RoundLimitError):
-        greedy_keep(df.select("id", "ts"), pairs, max_rounds=2, local_edges=0).count()
+    df, rows = _frame(spark, vecs)
+    pairs = exact_similar_pairs(df, 0.98)
+    kept = {r["id"] for r in greedy_keep(df.select("id", "ts"), pairs).collect()}
+    assert kept == _greedy(rows, _brute_pairs(rows, 0.98)) and len(kept) == 6
+    cycle = spark.createDataFrame([(1, 2), (2, 1)], "earlier_id long, later_id long")
+    with pytest.raises(NoProgressError):
+        greedy_keep(df.select("id", "ts"), cycle).count()
 
 
 def test_seed_near_duplicates_add_up(spark, sf_dir):
