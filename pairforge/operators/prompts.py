@@ -37,13 +37,13 @@ def sample_examples(examples: DataFrame, k: int = 5, per: str = "file_name", see
     return examples.join(chosen, [per, "line_no"])
 
 
-def example_turns(sampled: DataFrame, order_col: str = "example_rank") -> DataFrame:
-    """One row holding the example turns, in draw order."""
+def example_turns(sampled: DataFrame, order_col: str = "example_rank", by: tuple[str, ...] = ()) -> DataFrame:
+    """One row (for each ``by`` group) holding the example turns, in draw order."""
     pairs = F.array_sort(
         F.collect_list(F.struct(F.col(order_col).alias("o"), F.col("instruction").alias("i"), F.col("output").alias("a")))
     )
     turns = F.flatten(F.transform(pairs, lambda e: F.array(message("user", e["i"]), message("assistant", e["a"]))))
-    return sampled.agg(F.coalesce(turns, F.array().cast(MESSAGE_TYPE)).alias("example_turns"))
+    return sampled.groupBy(*by).agg(F.coalesce(turns, F.array().cast(MESSAGE_TYPE)).alias("example_turns"))
 
 
 def build_messages(
@@ -52,12 +52,15 @@ def build_messages(
     system_col: str | None = "system_prompt",
     instruction_col: str = "instruction",
 ) -> DataFrame:
-    """Add ``messages``: system (unless null or empty), example turns, then the instruction."""
+    """Add ``messages``: system (unless null or empty), example turns, then the instruction.
+
+    Without ``turns``, each request's own ``example_turns`` are used if it has that column.
+    """
     if turns is not None:
         requests = requests.withColumn("__pf_one", F.lit(1)).join(
             F.broadcast(turns.withColumn("__pf_one", F.lit(1))), "__pf_one"
         ).drop("__pf_one")
-    else:
+    elif "example_turns" not in requests.columns:
         requests = requests.withColumn("example_turns", F.array().cast(MESSAGE_TYPE))
     if system_col:
         sys = F.col(system_col)

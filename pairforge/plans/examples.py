@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pairforge.functions.text import word_count
 from pairforge.operators.prompts import build_messages, example_turns, render, sample_examples as draw_examples
+from pairforge.operators.quality import RULE_COLUMNS, reject_reason, rules_in_columns
 from pairforge.plans import sql_fragments as q
 from pairforge.sources.examples import accepted_examples, file_report, refused_files, tag_example_lines
 from pairforge.sources.responses import distinct_responses
@@ -100,6 +102,52 @@ def run_examples(spark: SparkSession, data_dir: str, k: int = 5, file_name: str
     return draw_examples(chosen, k)
 
 
+def example_file_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses, and those that pass the quality rules, per few-shot file in force when they were requested.
+
+    Uploads become intervals, cut at days, so a response meets only those of
+    its own day, however many uploads a path has.
+    """
+    uploads = read_table(spark, data_dir, "example_uploads")
+    experiments = read_table(spark, data_dir, "experiments")
+    responses = read_table(spark, data_dir, "responses")
+    passes = reject_reason(word_count("output"), word_count("instruction"), F.col("output"), rules_in_columns()).isNull()
+    tagged = (
+        responses.select("response_id", "experiment_id", "requested_at", "output", "instruction")
+        .join(experiments.select("experiment_id", *RULE_COLUMNS), "experiment_id")
+        .select("response_id", "experiment_id", "requested_at", F.to_date("requested_at").alias("day"), passes.alias("passes"))
+        .distinct()
+    )
+    last = responses.agg(F.max("requested_at")).first()[0]
+    following = F.lead("uploaded_at").over(Window.partitionBy("config_path").orderBy("uploaded_at", "upload_id"))
+    intervals = uploads.withColumn("until", following).filter(F.col("uploaded_at") <= F.lit(last))
+    end = F.least(F.coalesce("until", F.lit(last)), F.lit(last))
+    in_force = (
+        experiments.join(intervals, F.col("examples_file") == F.col("config_path"))
+        .select("experiment_id", "file_name", "uploaded_at", "until", F.explode(F.sequence(F.to_date("uploaded_at"), F.to_date(end))).alias("day"))
+    )
+    at = F.col("requested_at")
+    match = (
+        (F.col("r.experiment_id") == F.col("u.experiment_id")) & (F.col("r.day") == F.col("u.day"))
+        & (at >= F.col("uploaded_at")) & (F.col("until").isNull() | (at < F.col("until")))
+    )
+    return (
+        tagged.alias("r").join(in_force.alias("u"), match, "left")
+        .groupBy("r.experiment_id", F.coalesce("file_name", F.lit("")).alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("responses"), F.count_if("passes").alias("passed"))
+    )
+
+
+EXAMPLE_FILE_YIELD_SQL = f"""
+WITH t AS (SELECT DISTINCT r.response_id, r.experiment_id, r.requested_at, e.examples_file, ({q.own_reason()}) IS NULL AS passes
+           FROM responses r JOIN experiments e ON r.experiment_id = e.experiment_id),
+u AS (SELECT t.response_id, arg_max(x.file_name, (x.uploaded_at, x.upload_id)) AS file_name
+      FROM t JOIN example_uploads x ON x.config_path = t.examples_file AND x.uploaded_at <= t.requested_at GROUP BY 1)
+SELECT experiment_id, coalesce(file_name, '') AS file_name, count(*)::BIGINT AS responses, count(*) FILTER (WHERE passes)::BIGINT AS passed
+FROM t LEFT JOIN u USING (response_id) GROUP BY 1, 2
+"""
+
+
 def build_prompts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each logged response, the message list sent to the teacher."""
     responses = distinct_responses(

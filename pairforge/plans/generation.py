@@ -17,71 +17,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.operators.embedding import HashingEncoder, embed_texts
-from pairforge.operators.expansion import assign_batches, expand_seeds, plan_positions
+from pairforge.operators.expansion import expand_seeds
 from pairforge.operators.inference import generate
-from pairforge.operators.prompts import build_messages, example_turns, render
+from pairforge.operators.prompts import build_messages, render
 from pairforge.plans import sql_fragments as q
 from pairforge.plans.cleaning import experiment_rejections
-from pairforge.plans.examples import run_examples
+from pairforge.plans.requests import plan_requests, read_setups, runnable, stored_pairs, without_completed
 from pairforge.plans.similarity import dedup_by_strategy, dedup_sql
 from pairforge.session import materialise, work_dir
-from pairforge.sources.seeds import SEED_ORDER, require_seeds, seeds_from_lines
-from pairforge.sources.store import PairStore, committed_pairs, completed_by_experiment
+from pairforge.sources.seeds import require_seeds, seeds_from_lines
+from pairforge.sources.store import PairStore, completed_by_experiment
 from pairforge.sources.tables import read_table
 
 
-def without_completed(rows: DataFrame, done: DataFrame, seed_col: str) -> DataFrame:
-    """Drop rows whose experiment resumes and already holds a pair of their seed.
-
-    ``rows`` has the experiment's ``resume`` setting; ``done`` comes from
-    :func:`completed_by_experiment`.
-    """
-    skipped = done.select("experiment_id", F.col("source_seed").alias(seed_col), F.lit(True).alias("resume"))
-    return rows.join(skipped, ["experiment_id", seed_col, "resume"], "left_anti")
-
-
-def plan_requests(seeds: DataFrame, experiments: DataFrame, done: DataFrame | None, turns: DataFrame | None) -> DataFrame:
-    """Resume, expand per the seed's experiment, batch, and build messages."""
-    with_cfg = seeds.join(
-        experiments.select(
-            "experiment_id", "resume", "samples_per_seed", "augment", "batch_size", "system_prompt", "max_tokens", "temperature",
-            F.col("teacher_model").alias("configured_model"),
-        ),
-        "experiment_id",
-    )
-    if done is not None:
-        with_cfg = without_completed(with_cfg, done, "seed")
-    kcol = F.col("samples_per_seed")
-    positioned = plan_positions(with_cfg, list(SEED_ORDER), kcol, group_by=["experiment_id"])
-    expanded = expand_seeds(positioned, kcol, augment=F.col("augment"))
-    batched = assign_batches(expanded, F.col("batch_size"), kcol)
-    return build_messages(batched, turns).select(
-        "seed_line_id", "sample_idx", "experiment_id", "position", "batch_id", F.col("seed").alias("source_seed"),
-        "instruction", "messages", "configured_model", "max_tokens", "temperature",
-    )
-
-
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return committed_pairs(read_table(spark, data_dir, "pair_store"), read_table(spark, data_dir, "store_commits"))
-
-
 def planned_requests(
-    spark: SparkSession, data_dir: str, resume: bool = True, k: int = 5, also_done: DataFrame | None = None,
-    seeds: DataFrame | None = None,
+    spark: SparkSession, data_dir: str, resume: bool = True, also_done: DataFrame | None = None,
+    seeds: DataFrame | None = None, setups: DataFrame | None = None,
 ) -> DataFrame:
     """Every planned instruction with its messages.
 
     ``seeds`` defaults to the table of seed lines; seeds read from text files
-    fit as well.  With ``resume``, experiments that resume skip seeds with a
+    fit as well.  ``setups`` defaults to the folder's experiments with their
+    uploaded few-shot files; :func:`experiment_setups` makes them from JSON-lines
+    files, too.  With ``resume``, experiments that resume skip seeds with a
     pair of theirs in the table store or in ``also_done`` (pairs of another store).
     """
     if seeds is None:
         seeds = seeds_from_lines(read_table(spark, data_dir, "seed_lines"))
-    done = completed_by_experiment(_stored(spark, data_dir)) if resume else None
+    done = completed_by_experiment(stored_pairs(spark, data_dir)) if resume else None
     if done is not None and also_done is not None:
         done = done.unionByName(completed_by_experiment(also_done))
-    turns = example_turns(run_examples(spark, data_dir, k))
-    return plan_requests(require_seeds(seeds), read_table(spark, data_dir, "experiments"), done, turns)
+    return plan_requests(require_seeds(seeds), runnable(setups or read_setups(spark, data_dir)), done)
 
 
 def generate_responses(
@@ -173,7 +139,7 @@ def generate_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     experiments = read_table(spark, data_dir, "experiments")
     log = read_table(spark, data_dir, "responses").join(experiments.select("experiment_id", "resume"), "experiment_id")
-    todo = without_completed(log, completed_by_experiment(_stored(spark, data_dir)), "source_seed")
+    todo = without_completed(log, completed_by_experiment(stored_pairs(spark, data_dir)), "source_seed")
     root = work_dir(spark, "generation-from-log")
     experiment_rejections(todo, experiments).write.parquet(f"{root}/rejections")
     kept = dedup_by_strategy(todo, experiments, read_table(spark, data_dir, "response_vectors"), own_rules=True)
@@ -189,14 +155,9 @@ _LEFT_BY_RESUME = """NOT (e.resume AND EXISTS (
     SELECT 1 FROM pair_store p JOIN store_commits c ON p.commit_id = c.commit_id
     WHERE c.finished_at IS NOT NULL AND c.experiment_id = r.experiment_id AND p.source_seed = r.source_seed))"""
 
-_OWN_REASON = q.reason(
-    "r.output", "r.instruction", "e.min_output_words", "e.max_output_words", "e.min_instruction_words",
-    "e.max_instruction_words", "e.filter_refusals",
-)
-
 GENERATE_FROM_LOG_SQL = f"""
 SELECT DISTINCT response_id, experiment_id, instruction, output, source_seed, teacher_model
-FROM responses JOIN ({dedup_sql(_OWN_REASON, _LEFT_BY_RESUME)}) USING (response_id, experiment_id)
+FROM responses JOIN ({dedup_sql(q.own_reason(), _LEFT_BY_RESUME)}) USING (response_id, experiment_id)
 """
 
 
@@ -207,7 +168,7 @@ def undersampled_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["experiment_id", "source_seed"]
     listed = seeds.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines")).join(experiments, "experiment_id")
     wanted = listed.select(*keys, (F.col("lines") * F.col("samples_per_seed")).cast("long").alias("wanted"))
-    stored = _stored(spark, data_dir).groupBy(*keys).agg(F.count(F.lit(1)).alias("stored"))
+    stored = stored_pairs(spark, data_dir).groupBy(*keys).agg(F.count(F.lit(1)).alias("stored"))
     return wanted.join(stored, keys).filter("stored < wanted")
 
 

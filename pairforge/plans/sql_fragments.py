@@ -40,6 +40,14 @@ def reason(output: str = "output", instruction: str = "instruction", lo=40, hi=6
     )
 
 
+def own_reason() -> str:
+    """Reject reason of response r by the bounds and refusal switch of its experiment e."""
+    return reason(
+        "r.output", "r.instruction", "e.min_output_words", "e.max_output_words", "e.min_instruction_words",
+        "e.max_instruction_words", "e.filter_refusals",
+    )
+
+
 REASONS_VALUES = (
     "(VALUES ('empty'), ('short_output'), ('long_output'), ('short_instruction'), "
     "('long_instruction'), ('refusal')) AS rs(reason)"

@@ -22,6 +22,7 @@ from pairforge.plans import sql_fragments as q
 from pairforge.plans.cleaning import clean_pairs
 from pairforge.session import materialise, work_dir
 from pairforge.sources.dataset import read_dataset as read_directory, read_jsonl, write_jsonl
+from pairforge.sources.store import committed_pairs
 from pairforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -123,11 +124,31 @@ def prepare_training_data(
 
 
 def prepare_training_directory(
-    spark: SparkSession, directory: str, out_dir: str, id_col: str, valid_share: float = 0.1
+    spark: SparkSession, directory: str, out_dir: str, id_col: str | None = None, valid_share: float = 0.1
 ) -> dict[str, object]:
-    """The same, starting from a directory of Parquet files."""
-    rows = pick_roles(read_directory(spark, directory), keep=(id_col,))
-    return export_splits(chat_splits(chat_records(rows, keep=(id_col,)), id_col, valid_share), out_dir)
+    """The same, starting from a directory of Parquet files.
+
+    Without ``id_col`` every row is a record of its own, numbered in a copy
+    that is written once, so that equal rows stay apart.
+    """
+    rows = read_directory(spark, directory)
+    key = id_col or "record_id"
+    if id_col is None:
+        rows = pick_roles(rows).withColumn(key, F.monotonically_increasing_id())
+        rows = materialise(rows, "numbered-records")
+    else:
+        rows = pick_roles(rows, keep=(id_col,))
+    return export_splits(chat_splits(chat_records(rows, keep=(key,)), key, valid_share), out_dir)
+
+
+def train_from_store(spark: SparkSession, data_dir: str, valid_share: float = 0.1) -> DataFrame:
+    """Train and validation chat records of all committed pairs, by way of a training directory."""
+    root = work_dir(spark, "train-from-store")
+    pairs = committed_pairs(read_table(spark, data_dir, "pair_store"), read_table(spark, data_dir, "store_commits"))
+    pairs.select("instruction", "output", "source_seed", "teacher_model").write.parquet(f"{root}/directory")
+    out = prepare_training_directory(spark, f"{root}/directory", f"{root}/chat", valid_share=valid_share)
+    log.info("training data from the store: %d train records", out["train_count"])
+    return out["records"].select("split", "messages")
 
 
 def write_chat_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

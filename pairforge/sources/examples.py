@@ -12,9 +12,11 @@ reports and acceptance stay in Spark.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +78,17 @@ def tag_example_lines(example_lines: DataFrame) -> DataFrame:
     )
 
 
+def read_example_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Lines of few-shot JSON-lines files, each file named as in ``paths``; a missing one is an error."""
+
+    def lines(path: str) -> DataFrame:
+        parts = F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("idx", "line")
+        split = spark.read.text(path, wholetext=True).select(parts)
+        return split.select(F.lit(path).alias("file_name"), (F.col("idx") + 1).cast("int").alias("line_no"), "line")
+
+    return reduce(DataFrame.unionByName, [lines(p) for p in paths])
+
+
 def file_report(tagged: DataFrame) -> DataFrame:
     """Per file: line counts by outcome, first bad line, and whether it is usable."""
     bad = ~F.col("status").isin("ok", "blank")

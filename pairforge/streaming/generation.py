@@ -16,12 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pairforge.functions.text import dedup_key
-from pairforge.operators.prompts import example_turns
-from pairforge.plans.examples import run_examples
-from pairforge.plans.generation import answer_and_filter, commit_by_experiment, plan_requests
+from pairforge.plans.generation import answer_and_filter, commit_by_experiment
+from pairforge.plans.requests import plan_requests, read_setups, runnable, stored_pairs
 from pairforge.session import materialise
 from pairforge.sources.seeds import seeds_from_lines
-from pairforge.sources.store import PairStore, committed_pairs, completed_by_experiment
+from pairforge.sources.store import PairStore, completed_by_experiment
 from pairforge.sources.tables import read_table
 from pairforge.streaming.sources import run_available
 
@@ -36,8 +35,8 @@ def run_incremental_generation(
 ) -> DataFrame:
     """Run generation over the seed-line stream; returns the store's committed pairs."""
     experiments = read_table(spark, data_dir, "experiments")
-    prior = committed_pairs(read_table(spark, data_dir, "pair_store"), read_table(spark, data_dir, "store_commits"))
-    turns = example_turns(run_examples(spark, data_dir))
+    prior = stored_pairs(spark, data_dir)
+    setups = runnable(read_setups(spark, data_dir))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
@@ -45,7 +44,7 @@ def run_incremental_generation(
         run_id = f"incremental-{batch_id:012d}"
         stored = store.committed()
         done = completed_by_experiment(prior).unionByName(completed_by_experiment(stored))
-        requests = plan_requests(seeds_from_lines(df), experiments, done, turns)
+        requests = plan_requests(seeds_from_lines(df), setups, done)
         kept = answer_and_filter(requests, experiments, backend_factory, run_id)
         deduplicated = experiments.filter("dedup_strategy <> 'none'").select("experiment_id")
         earlier = stored.join(deduplicated, "experiment_id", "left_semi").select("experiment_id", dedup_key("output").alias("output_key"))
