@@ -33,11 +33,11 @@ def test_seed_text_files_missing_file_warns(spark, caplog):
     path = os.path.join(folder, "s.txt")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("# header\n\nfirst seed\n  second seed  \nfirst seed")
-    seeds = read_seed_files(spark, [path, os.path.join(folder, "missing.txt")]).orderBy("line_no").collect()
+    seeds = read_seed_files(spark, [path, os.path.join(folder, "missing.txt")], 1).orderBy("line_no").collect()
     assert [(s["line_no"], s["seed"]) for s in seeds] == [(3, "first seed"), (4, "second seed"), (5, "first seed")]
     assert any("missing.txt" in r.message for r in caplog.records)
     with pytest.raises(NoSeedsError):
-        read_seed_files(spark, [os.path.join(folder, "none.txt")])
+        read_seed_files(spark, [os.path.join(folder, "none.txt")], 1)
 
 
 def _expand(spark, k, augment=True, seed_text="how do I reset"):
