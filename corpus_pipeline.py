@@ -3,7 +3,7 @@
 Each stage reads what the one before wrote.  The first four keep the columns of
 ``documents``: poor texts go, one document of each class of near copies stays,
 credentials are cut out, and sources are repeated to their weights.  The last
-returns every document piece's place in the training sequences.
+returns every document piece's tokens and its place in the training sequences.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each piece's place in the training sequences."""
-    return pack_documents(docs, tokenizer_file(), keep_ids=False)
+    """Each piece's tokens and its place in the training sequences."""
+    return pack_documents(docs, tokenizer_file())
 
 
 STAGES = [
