@@ -28,6 +28,8 @@ KINDS = {
     "card": _EDGE + r"\d(?:[ -]?\d){12,18}" + _END,
 }
 ANY = "|".join(KINDS.values())
+#: How card numbers are usually written; such a part of a longer run is taken first.
+CARD_LAYOUT = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})[ -]?$"
 
 
 def let(value: Column, use) -> Column:
@@ -88,12 +90,33 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(text: Column, key: str) -> Column:
-    def valid(digits: Column) -> Column:
+    """The card number in a run of digits, which may have other numbers beside it."""
+
+    def changed(run: Column) -> Column:
+        digits = F.translate(run, " -", "")
         body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
         whole = let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-        return F.when(luhn_sum(digits) % 10 == 0, let(whole, lambda new: in_format(text, new)))
-
-    return let(F.translate(text, " -", ""), valid)
+        return let(whole, lambda new: in_format(run, new))
+
+    def replaced(groups: Column) -> Column:
+        n = F.size(groups)
+        joined = lambda start, end: F.array_join(F.slice(groups, start, end - start + 1), "")
+
+        def ranked(start: Column, end: Column) -> Column:
+            return let(
+                joined(start, end),
+                lambda run: F.struct(
+                    (~run.rlike(CARD_LAYOUT)).alias("odd"), (-F.length(F.translate(run, " -", ""))).alias("less"),
+                    start.alias("start"), end.alias("end"), run.alias("run"),
+                ),
+            )
+
+        runs = F.flatten(F.transform(F.sequence(F.lit(1), n), lambda i: F.transform(F.sequence(i, n), lambda j: ranked(i, j))))
+        valid = F.filter(runs, lambda r: (r["less"] <= -13) & (luhn_sum(F.translate(r["run"], " -", "")) % 10 == 0))
+        put = lambda r: F.concat(joined(F.lit(1), r["start"] - 1), changed(r["run"]), joined(r["end"] + 1, n))
+        return let(F.get(F.array_sort(valid), F.lit(0)), lambda r: F.when(r.isNotNull(), put(r)))
+
+    return let(F.split(text, "(?<=[ -])"), replaced)
 
 
 def _address(text: Column, key: str) -> Column:
