@@ -130,13 +130,27 @@ def _address(text: Column, key: str) -> Column:
 
 
 def _date(text: Column, key: str) -> Column:
-    out = None
-    for shape, pattern in (("yyyy-MM-dd", r"^\d{4}-"), ("dd/MM/yyyy", "/"), ("dd.MM.yyyy", r"\.")):
-        day = F.datediff(F.try_to_timestamp(text, F.lit(shape)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        new = lambda d: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(d.cast("long"), *DAYS, key, "date").cast("int")), shape)
-        fits = let(day, lambda d: F.when(d.between(0, DAYS[0] * DAYS[1] - 1), new(d)))
-        out = F.when(text.rlike(pattern), fits) if out is None else out.when(text.rlike(pattern), fits)
-    return out
+    first = F.lit(FIRST_DAY).cast("date")
+    permuted = lambda d: feistel(d.cast("long"), *DAYS, key, "date")
+
+    def late(d: Column) -> Column:
+        """Permuted until the day is above 12 again, so that the result, too, can only be read month first."""
+        is_late = lambda new: F.dayofmonth(F.date_add(first, new.cast("int"))) > 12
+        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), permuted(d), lambda new, _: F.when(is_late(new), new).otherwise(permuted(new)))
+
+    def fitting(shape: str, change) -> Column:
+        day = F.datediff(F.try_to_timestamp(text, F.lit(shape)).cast("date"), first)
+        new = lambda d: F.date_format(F.date_add(first, change(d).cast("int")), shape)
+        return let(day, lambda d: F.when(d.between(0, DAYS[0] * DAYS[1] - 1), new(d)))
+
+    # With slashes the day comes first, unless only the other order gives a date.
+    month_first = F.substring(text, 4, 2).cast("int") > 12
+    return (
+        F.when(text.rlike(r"^\d{4}-"), fitting("yyyy-MM-dd", permuted))
+        .when(text.contains("/") & month_first, fitting("MM/dd/yyyy", late))
+        .when(text.contains("/"), fitting("dd/MM/yyyy", permuted))
+        .otherwise(fitting("dd.MM.yyyy", permuted))
+    )
 
 
 def _phone(text: Column, key: str) -> Column:
