@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, data_dir)`` and returns a DataFrame.  The folder
 holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding, label).
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url) and
+``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pairforge.llm.nearest import nearest_vectors
 from pairforge.llm.packing import pack_documents
 from pairforge.llm.pseudonyms import pseudonymise
 from pairforge.llm.quality import fit_quality
+from pairforge.llm.quality_rules import judge_quality
+from pairforge.llm.resampling import draw_documents
 from pairforge.llm.secrets import RULES, find_secrets
 from pairforge.llm.toxicity import fit_toxicity
 from pairforge.llm.url_rules import judge_urls
@@ -113,3 +116,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def voted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, by their weighted votes."""
+    judged = judge_quality(table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank among those drawn by it."""
+    drawn = draw_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
