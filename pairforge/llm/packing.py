@@ -16,6 +16,7 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
 from struct import pack
 
 import numpy as np
@@ -28,7 +29,7 @@ from pairforge.llm.common import materialise
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-#: Distinct words whose token ids a task remembers before it starts anew.
+#: Distinct words whose token ids a Python worker remembers at most.
 REMEMBERED_WORDS = 700_000
 
 # str.split also splits at these four separators, which the tokenizer doesn't count as white space.
@@ -62,15 +63,20 @@ class WordTokenizer:
         tokenizer = Tokenizer.from_file(path)
         self._encode, self._model = tokenizer.encode, tokenizer.model.tokenize
         self._letters = _ByteLetters(tokenizer.pre_tokenizer.pre_tokenize_str)
+        self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _ids(self, word: str) -> bytes:
         core = word[:-1] if word[-1] in ".," else word
         if core.isalpha():
-            if core is not word:
-                return self._of(core) + self._of(word[-1])
             # Latin letters have one lower-case form and no combining marks.
-            if word.isascii() or max(word) < "\u0250" and "\u0130" not in word:
+            latin = core.isascii() or max(core) < "\u0250" and "\u0130" not in core
+            if core is not word:
+                # A letter that is written as a letter and a mark keeps the mark and the full stop together.
+                if latin or self._normalise(core)[-1:].isalpha():
+                    return self._of(core) + self._of(word[-1])
+            elif latin:
                 lower = word.lower()
                 if lower != word:
                     return self._of(lower)
@@ -81,7 +87,7 @@ class WordTokenizer:
 
     def _of(self, word: str) -> bytes:
         if (ids := self._known.get(word)) is None:
-            ids = self._known[word] = self._ids(word)
+            ids = self._known[word] = self._older.get(word) or self._ids(word)
         return ids
 
     def __call__(self, text: str | None) -> bytes:
@@ -89,14 +95,22 @@ class WordTokenizer:
         text = text or ""
         words = _SPACE.split(text) if _SEPARATORS.search(text) else text.split()
         known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        if len(known) > REMEMBERED_WORDS // 2:
+            # Words not met since the last time are forgotten.
+            self._older, self._known = known, {}
+            known = self._known
         for word in set(words).difference(known):
             if word:
                 self._of(word)
         return b"".join([known[w] for w in words if w])
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, with the words that earlier tasks met."""
+    return WordTokenizer(path)
+
+
 def tokenised_pieces(
     docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -110,7 +124,7 @@ def tokenised_pieces(
     """
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordTokenizer(tokenizer)
+        encode = word_tokenizer(tokenizer)
         part = TaskContext.get().partitionId()
         seen = np.zeros(max_tokens + 1, np.int64)
         for pdf in (batch.iloc[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
