@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.session import materialise
 
-__all__ = ["broadcast_if_small", "in_blocks", "map_groups", "materialise", "table", "with_plain_names"]
+__all__ = ["broadcast_if_small", "each_in_turn", "in_blocks", "map_groups", "materialise", "table", "with_plain_names"]
 
 #: Rows up to which a narrow side (ids and a few numbers) is broadcast.
 BROADCAST_ROWS = 500_000
@@ -34,12 +34,33 @@ def with_plain_names(docs: DataFrame, used: tuple[str, ...], work: Callable[...,
     """Run ``work(docs, *used)`` on columns renamed by position, then restore their names.
 
     Working columns can so never clash with those of the input.  ``work`` keeps
-    all columns in order and may append others.
+    all columns in order and may append others, which replace input columns of
+    the same name.
     """
     names = docs.columns
     plain = [f"input_{i}" for i in range(len(names))]
     done = work(docs.toDF(*plain), *[plain[names.index(c)] for c in used])
-    return done.toDF(*names, *done.columns[len(names) :])
+    added = done.columns[len(names) :]
+    return done.select(*[F.col(p).alias(n) for p, n in zip(plain, names) if n not in added], *added)
+
+
+def each_in_turn(items: Column, value_type: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step(at, item)`` gives for every item of an array, as an array.
+
+    ``step`` returns the next ``at``, which starts at 0, and a value.  Values
+    are appended in short runs, so a long array isn't copied for each of them.
+    """
+
+    def add(seen: Column, item: Column) -> Column:
+        at, value = step(seen["at"], item)
+        is_long = F.size(seen["run"]) >= 128
+        runs = F.when(is_long, F.array_append(seen["runs"], seen["run"])).otherwise(seen["runs"])
+        run = F.when(is_long, F.array(value)).otherwise(F.array_append(seen["run"], value))
+        return F.struct(at.alias("at"), runs.alias("runs"), run.alias("run"))
+
+    none = F.array().cast(f"array<{value_type}>")
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{value_type}>>").alias("runs"), none.alias("run"))
+    return F.aggregate(items, start, add, lambda seen: F.concat(F.flatten(seen["runs"]), seen["run"]))
 
 
 def in_blocks(members: DataFrame, group: str, blocks: str, row_hash) -> DataFrame:

@@ -24,9 +24,9 @@ def labelled_sample(
     drawn = [known.filter(F.col("label") == k).orderBy("draw", "labelled_id").limit(per_class) for k in (0, 1)]
     # At most two times per_class rows of three numbers.
     ids = F.broadcast(drawn[0].union(drawn[1]).dropDuplicates(["labelled_id"]))
-    sample = docs.join(ids, docs[id_col] == F.col("labelled_id")).select(
-        F.col("labelled_id").alias("id"), docs[text_col].alias("text"), "label", F.pmod(F.shiftright("draw", 8), F.lit(2)).cast("int").alias("turn")
-    )
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    turn = F.pmod(F.shiftright("draw", 8), F.lit(2)).cast("int").alias("turn")
+    sample = texts.join(ids, F.col("id") == F.col("labelled_id")).select("id", "text", "label", turn)
     return sample, {k: n / min(n, per_class) for k, n in counts.items()}
 
 

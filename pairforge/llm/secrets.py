@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairforge.llm.common import broadcast_if_small, materialise, with_plain_names
+from pairforge.llm.common import broadcast_if_small, each_in_turn, materialise, with_plain_names
 
 parser = re._parser
 
@@ -36,7 +36,8 @@ RULES = (
     SecretRule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    # A key without an end goes on to the end of the text.
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?s:.*?)(?:-----END [A-Z ]{0,20}PRIVATE KEY-----|\Z)"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -126,17 +127,16 @@ def matches(text: Column, rule: SecretRule, order: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
     )
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    span_type = "struct<start:int,order:int,end:int,kind:string>"
 
-    def add(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
+    def span(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        counts = F.length(part["part"]) >= max(1, rule.least)
-        return F.struct(end.alias("at"), F.when(counts, F.array_append(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"))
+        found = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        return end, F.when(F.length(part["part"]) >= max(1, rule.least), found)
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    found = F.array_compact(each_in_turn(parts, span_type, span))
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(f"array<{span_type}>"))
 
 
 def find_secrets(
@@ -147,7 +147,8 @@ def find_secrets(
     Positions count code points, and ends are exclusive.  Matches of one rule
     never overlap; those of different rules may.  A null or empty text has an
     empty list.  Rows that share an id, or have none, are searched each by
-    itself.
+    itself.  An input column named like ``into`` is replaced; an empty table
+    gives an empty result.
     """
     return with_plain_names(docs, (id_col, text_col), lambda d, i, t: _find(d, rules, i, t, into))
 
@@ -173,15 +174,12 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def _redact(docs: DataFrame, id_col: str, text_col: str, rules: tuple[SecretRule, ...]) -> DataFrame:
     text = F.col(text_col)
 
-    def cut(seen: Column, span: Column) -> Column:
-        between = F.substring(text, seen["at"] + 1, span["start"] - seen["at"])
-        mark = F.when(span["start"] >= seen["at"], F.concat(between, F.lit("[secret]"))).otherwise("")
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.array_append(seen["parts"], mark).alias("parts"))
+    def cut(at: Column, span: Column) -> tuple[Column, Column]:
+        between = F.substring(text, at + 1, span["start"] - at)
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.concat(between, F.lit("[secret]"))).otherwise("")
 
-    def join(seen: Column) -> Column:
-        return F.concat(F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text)))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    last = F.array_max(F.transform("secrets__", lambda span: span["end"]))
+    redacted = F.concat(F.array_join(each_in_turn(F.col("secrets__"), "string", cut), ""), F.substring(text, last + 1, F.length(text)))
     found = find_secrets(docs, rules, id_col, text_col, "secrets__")
-    clean = F.when(F.size("secrets__") > 0, F.aggregate("secrets__", start, cut, join)).otherwise(text)
+    clean = F.when(F.size("secrets__") > 0, redacted).otherwise(text)
     return found.withColumn(text_col, clean).select(*docs.columns)
