@@ -19,9 +19,6 @@ from pairforge.llm.quality import fit_quality, keep_good
 from pairforge.llm.queries import LEAST_SCORE, held_out, tokenizer_file
 from pairforge.llm.secrets import redact_secrets
 
-#: How often a small source's documents may repeat for one pass over the largest source.
-MAX_REPEATS = 1.25
-
 
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the folder's labels, accepts."""
@@ -42,7 +39,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document at least once, those of small sources more often."""
-    return mix_sources(docs, max_repeats=MAX_REPEATS)
+    return mix_sources(docs)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
