@@ -9,7 +9,8 @@ become empty outputs so the job goes on.  Model calls are not repeatable,
 so callers write the raw responses once before filtering or counting.
 
 The retry policy waits 1, 2 and 4 seconds after rate limits and gives up
-with an empty output; other errors wait 1 second between attempts.
+with an empty output; other errors wait 1 second between attempts.  A rate limit
+also slows down the task's later calls, until they succeed for a while.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ class CallResult:
     status: str
     attempts: int
     waited_s: float = 0.0
+    #: Whether any attempt met a rate limit.
+    limited: bool = False
 
 
 def call_with_retry(
@@ -57,12 +60,14 @@ def call_with_retry(
     """Run ``call`` with the retry policy; never raises."""
     waited = 0.0
     status = "error"
+    limited = False
     for attempt in range(1, attempts + 1):
         try:
             text = call()
-            return CallResult("" if text is None else str(text), "ok", attempt, waited)
+            return CallResult("" if text is None else str(text), "ok", attempt, waited, limited)
         except RateLimited:
             status = "rate_limited"
+            limited = True
             wait = rate_limit_waits[min(attempt - 1, len(rate_limit_waits) - 1)]
         except Exception:
             status = "error"
@@ -70,7 +75,23 @@ def call_with_retry(
         if wait:
             sleep(wait)
             waited += wait
-    return CallResult("", status, attempts, waited)
+    return CallResult("", status, attempts, waited, limited)
+
+
+@dataclass
+class CallPace:
+    """The pause before each call of a task: doubled by a rate limit, shortened by every answer."""
+
+    first: float = 0.5
+    longest: float = 30.0
+    recovery: float = 0.8
+    pause: float = 0.0
+
+    def after(self, result: CallResult) -> None:
+        if result.limited:
+            self.pause = min(self.longest, max(self.first, 2 * self.pause))
+        elif result.status == "ok":
+            self.pause = self.pause * self.recovery if self.pause > self.first / 10 else 0.0
 
 
 # --- backends -------------------------------------------------------------------------
@@ -86,6 +107,8 @@ class ChatCompletionsBackend:
     api_key_env: str | None = None
     timeout_s: float = 60.0
     extra: dict = field(default_factory=dict)
+    #: Opens a request and returns the response, as ``urllib.request.urlopen`` does.
+    transport: Callable = urllib.request.urlopen
 
     def generate(self, messages: list[dict], max_tokens: int = 512, temperature: float = 1.0) -> str:
         body = {"model": self.model, "messages": messages, "temperature": temperature, "max_tokens": max_tokens}
@@ -98,7 +121,7 @@ class ChatCompletionsBackend:
         if self.api_key_env:
             req.add_header("Authorization", "Bearer " + os.environ[self.api_key_env])
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
+            with self.transport(req, timeout=self.timeout_s) as resp:
                 payload = json.loads(resp.read().decode("utf-8"))
         except urllib.error.HTTPError as e:
             if e.code == 429:
@@ -152,6 +175,7 @@ def generate(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         backend = backend_factory()
         model = getattr(backend, "model", None)
+        pace = CallPace()
         try:
             for pdf in batches:
                 msgs = [_to_messages(v) for v in pdf[messages_col]]
@@ -175,7 +199,10 @@ def generate(
                             results[i] = CallResult("" if text is None else str(text), "ok", 1)
                         continue
                     for i in at:
+                        if pace.pause:
+                            sleep(pace.pause)
                         results[i] = call_with_retry(lambda i=i: backend.generate(msgs[i], **settings), sleep=sleep)
+                        pace.after(results[i])
                 out = pdf.copy()
                 out["output"] = [r.output for r in results]
                 out["status"] = [r.status for r in results]

@@ -4,7 +4,7 @@ Every experiment runs by its own configuration: resume, samples, batches, token
 limit and temperature, quality rules and dedup strategy.  The plan and the
 few-shot prompts are DataFrame operators; raw answers are written before
 anything filters or counts them, so no second action repeats a model call.
-Each experiment's surviving pairs are one atomic store commit.
+A run's surviving pairs are one atomic store commit.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairforge.operators.embedding import HashingEncoder, embed_texts
+from pairforge.operators.embedding import embed_texts
 from pairforge.operators.expansion import expand_seeds
 from pairforge.operators.inference import generate
+from pairforge.operators.ledger import AnswerLedger
 from pairforge.operators.prompts import build_messages, render
 from pairforge.plans import sql_fragments as q
 from pairforge.plans.cleaning import experiment_rejections
@@ -86,15 +87,29 @@ def score_prompts(
     return materialise(answered.select("seed_line_id", "prompt", F.col("output").alias("answer"), "status"), "scored-prompts")
 
 
-def answer_and_filter(
-    requests: DataFrame, experiments: DataFrame, backend_factory: Callable[[], object], run_id: str, concurrent_calls: int = 16
+def require_encoder(requests: DataFrame, experiments: DataFrame, encoder_factory: Callable[[], object] | None) -> None:
+    """Fail before any model call if an experiment's answers need an encoder and there is none."""
+    semantic = experiments.filter("dedup_strategy = 'semantic'")
+    if encoder_factory is None and not requests.join(semantic, "experiment_id", "left_semi").isEmpty():
+        raise ValueError("semantic dedup needs an encoder_factory")
+
+
+def keep_answers(
+    answered: DataFrame, experiments: DataFrame, run_id: str, encoder_factory: Callable[[], object] | None = None
 ) -> DataFrame:
-    """Call the teacher once per request; return the pairs that their experiment's rules and dedup keep."""
-    answered = generate(requests, backend_factory, concurrent_calls=concurrent_calls).drop("messages")
-    raw = materialise(answered.withColumn("response_id", F.xxhash64(F.lit(run_id), "seed_line_id", "sample_idx")), "raw-answers")
+    """The pairs among written answers that their experiment's rules and dedup keep.
+
+    ``encoder_factory`` makes the sentence encoder of semantic dedup; only
+    answers that it compares are encoded.
+    """
+    raw = answered.withColumn("response_id", F.xxhash64(F.lit(run_id), "seed_line_id", "sample_idx"))
+    if encoder_factory is None:
+        vectors = raw.limit(0).select("response_id", F.array().cast("array<float>").alias("vec"))
+    else:
+        compared = raw.join(experiments.filter("dedup_strategy = 'semantic'"), "experiment_id", "left_semi")
+        vectors = embed_texts(compared.select("response_id", "output"), "output", "vec", encoder_factory)
     # Copies compete in plan order, so the position stands in for the time of commit.
     ordered = raw.withColumn("committed_at", F.timestamp_micros("position"))
-    vectors = embed_texts(raw.select("response_id", "output"), "output", "vec", HashingEncoder)
     kept = dedup_by_strategy(ordered, experiments, vectors, own_rules=True)
     return materialise(_as_pairs(raw.join(kept.select("response_id"), "response_id", "left_semi")), "kept-answers")
 
@@ -105,12 +120,6 @@ def _as_pairs(responses: DataFrame) -> DataFrame:
     )
 
 
-def commit_by_experiment(pairs: DataFrame, store: PairStore, run_id: str) -> None:
-    """One commit for each experiment with pairs; commits that already finished are skipped."""
-    for (exp,) in pairs.select("experiment_id").distinct().orderBy("experiment_id").collect():
-        store.append(pairs.filter(F.col("experiment_id") == exp), f"{run_id}-{exp}", experiment_id=exp, run_id=run_id)
-
-
 def generate_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -118,17 +127,23 @@ def generate_dataset(
     store_root: str | None = None,
     run_id: str | None = None,
     seeds: DataFrame | None = None,
+    encoder_factory: Callable[[], object] | None = None,
 ) -> DataFrame:
     """Seeds to stored pairs: resume, expand, prompt, call, filter, dedup, commit.
 
     A rerun into the same ``store_root`` resumes, skipping seeds that the same
-    experiment has committed there.  Returns the store's committed pairs.
+    experiment has committed there; a rerun with the same ``run_id`` also takes
+    over the answers that a stopped run had written.  Returns the store's
+    committed pairs.
     """
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("run-%Y%m%dT%H%M%S")
     store = PairStore(spark, store_root or f"{work_dir(spark, 'generation')}/store")
     requests = planned_requests(spark, data_dir, also_done=store.committed(), seeds=seeds)
-    pairs = answer_and_filter(requests, read_table(spark, data_dir, "experiments"), backend_factory, run_id)
-    commit_by_experiment(pairs, store, run_id)
+    requests, experiments = materialise(requests, "requests"), read_table(spark, data_dir, "experiments")
+    require_encoder(requests, experiments, encoder_factory)
+    answered = AnswerLedger(spark, f"{store.root}/answers/{run_id}").answer(requests, backend_factory)
+    pairs = keep_answers(answered, experiments, run_id, encoder_factory)
+    store.append(pairs, run_id, run_id=run_id)
     return store.committed()
 
 
@@ -145,7 +160,7 @@ def generate_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = dedup_by_strategy(todo, experiments, read_table(spark, data_dir, "response_vectors"), own_rules=True)
     texts = todo.join(kept.select("response_id"), "response_id", "left_semi").dropDuplicates(["response_id"])
     store = PairStore(spark, f"{root}/store")
-    commit_by_experiment(materialise(_as_pairs(texts), "kept-from-log"), store, "from-log")
+    store.append(_as_pairs(texts), "from-log")
     return store.committed().select(
         F.col("pair_id").alias("response_id"), "experiment_id", "instruction", "output", "source_seed", "teacher_model"
     )

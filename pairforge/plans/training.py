@@ -100,13 +100,11 @@ def chat_splits(
 
 
 def export_splits(splits: DataFrame, out_dir: str) -> dict[str, object]:
-    """Materialise the splits, then write train/ and valid/ JSON lines from that copy.
+    """Write the splits once, then train/ and valid/ JSON lines from that copy, in place of earlier ones.
 
-    Returns the materialised frame and the train row count.
+    Returns the written frame and the train row count.
     """
-    spark = splits.sparkSession
-    splits.write.parquet(f"{out_dir}/records")
-    stored = spark.read.parquet(f"{out_dir}/records")
+    stored = materialise(splits, "split-records")
     for name in ("train", "valid"):
         write_jsonl(stored.filter(F.col("split") == name).select("messages"), f"{out_dir}/{name}")
     n_train = stored.filter(F.col("split") == "train").count()

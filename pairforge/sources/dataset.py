@@ -1,22 +1,21 @@
 """Training directories in, chat JSON lines out.
 
 A training directory is read as the union by column name of the Parquet
-files directly inside it.  Exports never delete anything: each write goes
-to a new version folder and a small marker names the current one, so a
-reader sees the latest export whole and earlier exports are superseded.
+files directly inside it.  An export is written beside its folder and then takes
+its place, so the folder holds the latest records alone and any JSON reader can
+load it; the earlier contents stay beside it under another name.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from py4j.protocol import Py4JJavaError
 
+from pairforge.sources.files import exists, file_system, new_folder, replace_folder
+
 CHAT_SCHEMA = T.StructType(
     [
         T.StructField(
@@ -33,15 +32,9 @@ class EmptyDatasetError(FileNotFoundError):
     """The training directory holds no Parquet file."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def parquet_files(spark: SparkSession, directory: str) -> list[str]:
     """Parquet files directly in ``directory`` (subfolders are not read)."""
-    jpath, fs = _fs(spark, directory)
+    jpath, fs = file_system(spark, directory)
     if not fs.exists(jpath):
         return []
     out = []
@@ -52,60 +45,59 @@ def parquet_files(spark: SparkSession, directory: str) -> list[str]:
     return sorted(out)
 
 
+def _typed_groups(spark: SparkSession, files: list[str]) -> list[tuple[dict[str, str], list[str]]]:
+    """Column types of the files, and which files have them.
+
+    Spark merges the schemas of many files in one job.  Only where that fails,
+    or where it may have widened decimals, are the files halved and tried again.
+    """
+    try:
+        schema = spark.read.option("mergeSchema", "true").parquet(*files).schema
+    except (AnalysisException, Py4JJavaError):
+        if len(files) == 1:
+            raise
+        schema = None
+    if schema is not None and (len(files) == 1 or "decimal" not in schema.simpleString()):
+        return [({f.name: f.dataType.simpleString() for f in schema.fields}, files)]
+    half = len(files) // 2
+    return _typed_groups(spark, files[:half]) + _typed_groups(spark, files[half:])
+
+
 def read_dataset(spark: SparkSession, directory: str) -> DataFrame:
     """Union by name of the directory's Parquet files; missing columns are null.
 
-    A column whose type differs between files is read as string.  Schemas
-    merge in one scan when they agree; only on a type conflict is each
-    file's schema read to decide the casts.
+    A column whose type differs between files, if only in the precision of a
+    decimal, is read as string.  Files whose types agree share one scan.
     """
     files = parquet_files(spark, directory)
     if not files:
         raise EmptyDatasetError(f"no Parquet file in {directory}")
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(*files)
-    except (AnalysisException, Py4JJavaError):
-        pass
-    frames = [spark.read.parquet(f) for f in files]
-    types: dict[str, set] = {}
-    for fr in frames:
-        for field in fr.schema.fields:
-            types.setdefault(field.name, set()).add(field.dataType.simpleString())
-    conflicting = {c for c, ts in types.items() if len(ts) > 1}
-    out = None
-    for fr in frames:
-        cast = fr.select(*[F.col(c).cast("string").alias(c) if c in conflicting else F.col(c) for c in fr.columns])
-        out = cast if out is None else out.unionByName(cast, allowMissingColumns=True)
-    return out
-
-
-def write_jsonl(df: DataFrame, out_dir: str) -> str:
-    """Write one JSON object per row as a new version of ``out_dir``; returns its path."""
-    spark = df.sparkSession
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{out_dir.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.json(version)
-    marker = spark.createDataFrame([(version,)], "path string").coalesce(1)
-    marker.write.text(f"{out_dir.rstrip('/')}/_versions/{stamp}")
-    return version
-
-
-def current_version(spark: SparkSession, out_dir: str) -> str | None:
-    """Path of the latest complete export in ``out_dir``, if any."""
-    jpath, fs = _fs(spark, f"{out_dir.rstrip('/')}/_versions")
-    if not fs.exists(jpath):
-        return None
-    names = sorted(st.getPath().toString() for st in fs.listStatus(jpath) if st.isDirectory())
-    for marker in reversed(names):
-        rows = spark.read.text(marker).take(1)
-        if rows:
-            return rows[0][0]
-    return None
+    groups = _typed_groups(spark, files)
+    types: dict[str, set[str]] = {}
+    for columns, _ in groups:
+        for name, kind in columns.items():
+            types.setdefault(name, set()).add(kind)
+    mixed = sorted(name for name, kinds in types.items() if len(kinds) > 1)
+    scans: dict[tuple, list[str]] = {}
+    for columns, members in groups:
+        scans.setdefault(tuple(columns.get(name) for name in mixed), []).extend(members)
+    united = None
+    for members in scans.values():
+        part = spark.read.option("mergeSchema", "true").parquet(*members)
+        part = part.withColumns({c: F.col(c).cast("string") for c in mixed if c in part.columns}) if mixed else part
+        united = part if united is None else united.unionByName(part, allowMissingColumns=True)
+    return united
+
+
+def write_jsonl(df: DataFrame, out_dir: str) -> None:
+    """Write one JSON object per row into ``out_dir``, in place of its earlier contents."""
+    staged = new_folder(df.sparkSession, f"{out_dir.rstrip('/')}.staged")
+    df.write.json(staged)
+    replace_folder(df.sparkSession, staged, out_dir)
 
 
 def read_jsonl(spark: SparkSession, out_dir: str, schema: T.StructType = CHAT_SCHEMA) -> DataFrame:
-    """The current export of ``out_dir``."""
-    version = current_version(spark, out_dir)
-    if version is None:
+    """The records in ``out_dir``; none if it doesn't exist."""
+    if not exists(spark, out_dir):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(version)
+    return spark.read.schema(schema).json(out_dir)

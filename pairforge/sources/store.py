@@ -6,7 +6,9 @@ invisible.  :class:`PairStore` appends new commits under a folder.  Every
 attempt at a commit writes its pairs to a fresh attempt folder first and its
 commit record last, so a reader sees a commit whole or not at all; a
 replayed commit that already finished is skipped, and a failed attempt is
-never deleted, only ignored (readers take the first finished attempt).
+never deleted, only ignored (readers take the first finished attempt).  A
+commit may hold pairs of many experiments and a manifest of what it was made
+from; both count as written once the commit does.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pairforge.sources.files import complete_folders, exists, subfolders
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("commit_id", T.StringType(), False),
@@ -38,6 +42,7 @@ PAIR_SCHEMA = T.StructType(
         T.StructField("output", T.StringType(), True),
         T.StructField("source_seed", T.StringType(), True),
         T.StructField("teacher_model", T.StringType(), True),
+        T.StructField("experiment_id", T.LongType(), True),
     ]
 )
 
@@ -76,19 +81,13 @@ class PairStore:
         self.commits_path = f"{self.root}/commits"
 
     # -- reading ------------------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
-
     def commits(self) -> DataFrame:
-        if not self._exists(self.commits_path):
+        if not exists(self.spark, self.commits_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.commits_path)
 
     def raw_pairs(self) -> DataFrame:
-        if not self._exists(self.pairs_path):
+        if not exists(self.spark, self.pairs_path):
             return self.spark.createDataFrame([], PAIR_SCHEMA)
         return self.spark.read.schema(PAIR_SCHEMA).option("recursiveFileLookup", "true").parquet(self.pairs_path)
 
@@ -102,23 +101,26 @@ class PairStore:
 
     def committed(self) -> DataFrame:
         """Pairs of finished commits only (from the attempt that finished)."""
-        records = self.finished().select("commit_id", "attempt_id", "experiment_id", "finished_at")
-        return self.raw_pairs().join(records, ["commit_id", "attempt_id"]).drop("attempt_id")
+        records = self.finished().select("commit_id", "attempt_id", F.col("experiment_id").alias("of_commit"), "finished_at")
+        pairs = self.raw_pairs().join(records, ["commit_id", "attempt_id"])
+        return pairs.select(
+            "commit_id", "pair_id", "instruction", "output", "source_seed", "teacher_model",
+            F.coalesce("experiment_id", "of_commit").alias("experiment_id"), "finished_at",
+        )
+
+    def manifests(self) -> DataFrame | None:
+        """Manifest rows of finished commits with their ``commit_id`` and ``run_id``; None before the first."""
+        folders = [m for c in subfolders(self.spark, f"{self.root}/manifests") for m in complete_folders(self.spark, c)]
+        if not folders:
+            return None
+        return self.spark.read.parquet(*folders).join(self.finished().select("commit_id", "attempt_id", "run_id"), ["commit_id", "attempt_id"]).drop("attempt_id")
 
     def is_committed(self, commit_id: str) -> bool:
         """True once any attempt of the commit has a complete record.
 
         Only that commit's record folder is listed; the log is not scanned.
         """
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/{commit_id}")
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return False
-        for st in fs.listStatus(folder):
-            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                return True
-        return False
+        return bool(complete_folders(self.spark, f"{self.commits_path}/{commit_id}"))
 
     # -- writing ------------------------------------------------------------------
     def append(
@@ -127,10 +129,14 @@ class PairStore:
         commit_id: str,
         experiment_id: int | None = None,
         run_id: str | None = None,
+        manifest: DataFrame | None = None,
     ) -> bool:
-        """Write ``pairs`` (pair_id, instruction, output, source_seed,
-        teacher_model) as one commit.  Returns False when the commit had
-        already finished, in which case nothing is written."""
+        """Write ``pairs`` (pair_id, instruction, output, source_seed, teacher_model) as one commit.
+
+        Their experiment is the commit's, or that of their own column
+        ``experiment_id`` if no ``experiment_id`` is given.  Returns False when
+        the commit had already finished, in which case nothing is written.
+        """
         if self.is_committed(commit_id):
             return False
         started = dt.datetime.now(dt.timezone.utc)
@@ -140,8 +146,12 @@ class PairStore:
             F.lit(commit_id).alias("commit_id"),
             F.lit(attempt).alias("attempt_id"),
             *[F.col(c).cast("string") for c in ("instruction", "output", "source_seed", "teacher_model")],
+            (F.col("experiment_id") if experiment_id is None and "experiment_id" in pairs.columns else F.lit(experiment_id)).cast("long").alias("experiment_id"),
         )
         rows.write.parquet(f"{self.pairs_path}/{commit_id}/{attempt}")
+        if manifest is not None:
+            named = manifest.withColumns({"commit_id": F.lit(commit_id), "attempt_id": F.lit(attempt)})
+            named.write.parquet(f"{self.root}/manifests/{commit_id}/{attempt}")
         record = self.spark.createDataFrame(
             [(commit_id, attempt, experiment_id, run_id, started, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )

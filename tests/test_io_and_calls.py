@@ -100,14 +100,43 @@ def test_jsonl_export_replaces_previous(spark):
     assert got == ["b", "ü"]
 
 
+def test_exports_replace_earlier_ones_and_read_as_plain_folders(spark, sf_dir):
+    from pairforge.plans.training import prepare_training_data
+
+    out = f"{tempfile.mkdtemp(prefix='export-')}/out"
+    prepare_training_data(spark, sf_dir, out_dir=out)
+    split = prepare_training_data(spark, sf_dir, valid_share=0.5, out_dir=out).groupBy("split").count().collect()
+    assert {r["split"]: r["count"] for r in split} == {name: spark.read.json(f"{out}/{name}").count() for name in ("train", "valid")}
+    assert spark.read.json(f"{out}/train").columns == ["messages"]
+    assert any(name.startswith("train.replaced-") for name in os.listdir(out))
+
+
+def test_columns_of_differing_types_are_strings(spark):
+    folder = tempfile.mkdtemp(prefix="types-")
+    for select in ("1 AS id, cast(1.5 AS decimal(10,2)) AS price, 'x' AS note", "2 AS id, cast(2.5 AS decimal(12,2)) AS price",
+                   "3 AS id, cast(3.5 AS decimal(10,2)) AS price", "4L AS id, cast(4.5 AS decimal(10,2)) AS price"):
+        spark.sql(f"SELECT {select}").write.mode("append").parquet(folder)
+    rows = read_dataset(spark, folder)
+    assert sorted(map(tuple, rows.select("id", "price", "note").collect()), key=str) == [
+        ("1", "1.50", "x"), ("2", "2.50", None), ("3", "3.50", None), ("4", "4.50", None)
+    ]
+    same = tempfile.mkdtemp(prefix="types-")
+    for i in (1, 2):
+        spark.sql(f"SELECT {i} AS id, cast({i} AS decimal(5,1)) AS price").write.mode("append").parquet(same)
+    assert dict(read_dataset(spark, same).dtypes) == {"id": "int", "price": "decimal(5,1)"}
+
+
 def test_generation_resumes_into_the_same_store(spark, sf_dir):
+    from pairforge.operators.embedding import HashingEncoder
     from pairforge.plans.generation import generate_dataset
 
     root = tempfile.mkdtemp(prefix="gen-store-")
-    first = generate_dataset(spark, sf_dir, Teacher, store_root=root, run_id="run-a").collect()
+    with pytest.raises(ValueError, match="encoder_factory"):
+        generate_dataset(spark, sf_dir, Teacher, store_root=root, run_id="run-a")
+    first = generate_dataset(spark, sf_dir, Teacher, store_root=root, run_id="run-a", encoder_factory=HashingEncoder).collect()
     assert first
     # the rerun finds every seed it produced pairs for already committed
-    second = generate_dataset(spark, sf_dir, Teacher, store_root=root, run_id="run-b").collect()
+    second = generate_dataset(spark, sf_dir, Teacher, store_root=root, run_id="run-b", encoder_factory=HashingEncoder).collect()
     experiments = spark.read.parquet(f"{sf_dir}/experiments.parquet")
     resuming = {r["experiment_id"] for r in experiments.filter("resume").collect()}
     seeds_a = {(r["experiment_id"], r["source_seed"]) for r in first}
