@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairforge.operators.embedding import HashingEncoder, embed_texts
+from pairforge.operators.semantic_dedup import keep_dissimilar
 from pairforge.operators.similarity import (
     NoProgressError,
     connected_components,
@@ -92,6 +93,20 @@ def test_exact_pairs_and_greedy_match_brute_force(spark):
     assert kept != {r[0] for r in rows} - {b for _, b in _brute_pairs(rows, 0.92)}
 
 
+@pytest.mark.parametrize("block", [7, 50, 8192])
+def test_semantic_dedup_follows_the_sequential_rule(spark, block):
+    df, rows = _frame(spark, _clustered())
+    assert {r["id"] for r in keep_dissimilar(df, 0.92, block=block).collect()} == _greedy(rows, _brute_pairs(rows, 0.92))
+    assert keep_dissimilar(df.limit(0)).count() == 0
+    scoped = [(r[0], r[1], r[2], r[0] % 3, 0.8 + r[0] % 3 / 20) for r in rows]
+    got = keep_dissimilar(spark.createDataFrame(scoped, "id long, ts timestamp, vec array<float>, g int, t double"), "t", "g", block)
+    want = set()
+    for g in range(3):
+        part = [r for r in rows if r[0] % 3 == g]
+        want |= _greedy(part, _brute_pairs(part, 0.8 + g / 20))
+    assert {r["id"] for r in got.collect()} == want
+
+
 def test_scoped_pairs_use_each_group_threshold(spark):
     vecs = _clustered(120)
     rows = [(i, T0, [float(x) for x in v], i % 2, 0.9 if i % 2 else 0.99) for i, v in enumerate(vecs)]
