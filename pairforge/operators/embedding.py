@@ -30,9 +30,13 @@ class HashingEncoder:
     def encode(self, texts: list[str | None]) -> np.ndarray:
         out = np.zeros((len(texts), self.dim), dtype=np.float64)
         for row, text in enumerate(texts):
-            for word in (text or "").lower().split():
+            words = (text or "").lower().split()
+            for word in words:
                 h = xxhash.xxh64_intdigest(word, seed=self.seed)
                 out[row, h % self.dim] += 1.0 if (h >> 63) & 1 else -1.0
+            if words and not out[row].any():
+                # All words cancelled out: the text counts as one word.
+                out[row, xxhash.xxh64_intdigest(" ".join(words), seed=self.seed) % self.dim] = 1.0
         return out
 
 

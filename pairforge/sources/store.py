@@ -9,17 +9,24 @@ replayed commit that already finished is skipped, and a failed attempt is
 never deleted, only ignored (readers take the first finished attempt).  A
 commit may hold pairs of many experiments and a manifest of what it was made
 from; both count as written once the commit does.
+
+A snapshot takes the place of the commits made so far: few large files instead
+of many small ones, or contents that were cleaned anew.  It counts from the
+moment its list of replaced commits is complete, so a reader sees the old state
+or the new one.  Rows of unfinished commits stay where they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pairforge.session import materialise
 from pairforge.sources.files import complete_folders, exists, subfolders
 
 COMMIT_SCHEMA = T.StructType(
@@ -81,15 +88,30 @@ class PairStore:
         self.commits_path = f"{self.root}/commits"
 
     # -- reading ------------------------------------------------------------------
-    def commits(self) -> DataFrame:
-        if not exists(self.spark, self.commits_path):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.commits_path)
+    def _snapshot(self) -> tuple[str | None, set[str]]:
+        """The latest complete snapshot and the ids of the commits that it replaces."""
+        done = [s for s in subfolders(self.spark, f"{self.root}/snapshots") if exists(self.spark, f"{s}/commits/_SUCCESS")]
+        if not done:
+            return None, set()
+        # Ids only: one short string for each commit ever merged.
+        replaced = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{done[-1]}/commits").select("commit_id").collect()
+        return done[-1], {r["commit_id"] for r in replaced}
+
+    def _read(self, path: str, schema: T.StructType, replaced: set[str]) -> DataFrame:
+        """Rows under ``path`` of commits that no snapshot replaces; folders of replaced ones aren't listed."""
+        folders = [f for f in subfolders(self.spark, path) if f.rsplit("/", 1)[-1] not in replaced]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
 
-    def raw_pairs(self) -> DataFrame:
-        if not exists(self.spark, self.pairs_path):
-            return self.spark.createDataFrame([], PAIR_SCHEMA)
-        return self.spark.read.schema(PAIR_SCHEMA).option("recursiveFileLookup", "true").parquet(self.pairs_path)
+    def commits(self) -> DataFrame:
+        """The commit log, failed attempts included."""
+        snapshot, replaced = self._snapshot()
+        fresh = self._read(self.commits_path, COMMIT_SCHEMA, replaced)
+        if snapshot is None:
+            return fresh
+        merged = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{snapshot}/commits")
+        return merged.unionByName(fresh.join(merged.select("commit_id"), "commit_id", "left_anti"))
 
     def finished(self) -> DataFrame:
         """One record per finished commit: its first finished attempt."""
@@ -101,12 +123,17 @@ class PairStore:
 
     def committed(self) -> DataFrame:
         """Pairs of finished commits only (from the attempt that finished)."""
-        records = self.finished().select("commit_id", "attempt_id", F.col("experiment_id").alias("of_commit"), "finished_at")
-        pairs = self.raw_pairs().join(records, ["commit_id", "attempt_id"])
-        return pairs.select(
-            "commit_id", "pair_id", "instruction", "output", "source_seed", "teacher_model",
-            F.coalesce("experiment_id", "of_commit").alias("experiment_id"), "finished_at",
-        )
+        return self._pairs_of(self.finished(), *self._snapshot())
+
+    def _pairs_of(self, records: DataFrame, snapshot: str | None, replaced: set[str]) -> DataFrame:
+        if snapshot is not None:
+            merged = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{snapshot}/commits")
+            records = records.join(merged.select("commit_id"), "commit_id", "left_anti")
+        records = records.select("commit_id", "attempt_id", F.col("experiment_id").alias("of_commit"), "finished_at")
+        columns = ["commit_id", "pair_id", "instruction", "output", "source_seed", "teacher_model", "experiment_id", "finished_at"]
+        pairs = self._read(self.pairs_path, PAIR_SCHEMA, replaced).join(records, ["commit_id", "attempt_id"])
+        pairs = pairs.withColumn("experiment_id", F.coalesce("experiment_id", "of_commit")).select(*columns)
+        return pairs if snapshot is None else self.spark.read.parquet(f"{snapshot}/pairs").select(*columns).unionByName(pairs)
 
     def manifests(self) -> DataFrame | None:
         """Manifest rows of finished commits with their ``commit_id`` and ``run_id``; None before the first."""
@@ -157,3 +184,33 @@ class PairStore:
         )
         record.coalesce(1).write.parquet(f"{self.commits_path}/{commit_id}/{attempt}")
         return True
+
+    def import_tables(self, pair_store: DataFrame, store_commits: DataFrame) -> None:
+        """Take over a pair table and its commit log, unfinished and unlogged commits included."""
+        attempt = F.lit("imported").alias("attempt_id")
+        rows = pair_store.select(*[attempt if f.name == "attempt_id" else F.lit(None).cast("long").alias(f.name) if f.name == "experiment_id" else F.col(f.name) for f in PAIR_SCHEMA])
+        folder = f"imported-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.pairs_path}/{folder}/1")
+        store_commits.select(*[attempt if f.name == "attempt_id" else F.col(f.name) for f in COMMIT_SCHEMA]).write.parquet(f"{self.commits_path}/{folder}/1")
+
+    def replace(self, change: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> None:
+        """Put ``change(committed pairs)`` in the place of all finished commits, in one go.
+
+        Every experiment's pairs become one commit; each pair keeps the time at
+        which it was first committed.  Commits that finish meanwhile stay as
+        they are.  One process at a time may do this.
+        """
+        snapshot, replaced = self._snapshot()
+        number = len(subfolders(self.spark, f"{self.root}/snapshots"))
+        target = f"{self.root}/snapshots/{number:012d}-{uuid.uuid4().hex}"
+        # The list of replaced commits is fixed first, so that pairs and list agree.
+        records = materialise(self.finished(), "merged-commits")
+        pairs = change(self._pairs_of(records, snapshot, replaced))
+        name = F.concat(F.lit(f"merged-{number}-"), F.coalesce(F.col("experiment_id").cast("string"), F.lit("none")))
+        merged = pairs.withColumn("commit_id", name).repartitionByRange("experiment_id", "pair_id")
+        merged.write.parquet(f"{target}/pairs")
+        records.select(*COMMIT_SCHEMA.names).write.parquet(f"{target}/commits")
+
+    def compact(self) -> None:
+        """Merge all finished commits into few large files, unnoticed by readers."""
+        self.replace()
