@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairforge.llm.common import broadcast_if_small, materialise, with_plain_names
+from pairforge.llm.shingles import SPACELESS
 
 #: Blocks that a source's documents are dealt into; a pass ends between blocks.
 BLOCKS = 16_384
 
 
 def word_tokens(text: Column) -> Column:
-    """A text's length in words: its white-space marks and one."""
-    text = F.coalesce(text, F.lit(""))
-    return F.length(text) - F.length(F.translate(text, " \n\t", "")) + 1
+    """A text's length in words: its runs of white space, its letters of scripts without spaces, and one."""
+    return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), rf"[^\s{SPACELESS}]+|(?<=\s)\s+", "")) + 1
 
 
 def _bisect(meets: Callable[[float], bool]) -> float:

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese.
+SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_LETTER = re.compile(f"[{SPACELESS}]")
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -27,10 +33,14 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash for each white-space separated word, lower-cased, in order.
 
+    In scripts without spaces between words every letter counts as a word.
     A running polynomial sum over the text's bytes gives every word's hash as
     a difference, whatever its place.
     """
-    raw = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8)
+    text = text or ""
+    if not text.isascii() and _LETTER.search(text):
+        text = _LETTER.sub(r" \g<0> ", text)
+    raw = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
     inside = np.zeros(len(raw) + 2, np.int8)
     inside[1:-1] = raw > 32
     edges = np.diff(inside)
