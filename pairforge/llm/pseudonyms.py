@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairforge.llm.common import each_in_turn
+
 #: Two halves whose product is the number of days from 1900-01-01 to 2099-12-31.
 DAYS = (17, 4297)
 FIRST_DAY = "1900-01-01"
@@ -25,10 +27,11 @@ KINDS = {
     "phone": r"(?<![\p{L}\d.+/-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}" + _END
     + r"|(?<![\p{L}\d.+/-])\+\d{1,3}(?:[ .-]?\d{2,5}){2,5}" + _END,
     "social": _EDGE + r"\d{3}-\d{2}-\d{4}" + _END,
-    "card": _EDGE + r"\d(?:[ -]?\d){12,18}" + _END,
 }
 ANY = "|".join(KINDS.values())
-#: How card numbers are usually written; such a part of a longer run is taken first.
+#: Neighbouring numbers with at least 13 digits in all, one of which may be a card number.
+NUMBERS = _EDGE + r"(?=\d(?:[ -]?\d){12})\d++(?![\p{L}]|[./]\d)(?:[ -]\d++(?![\p{L}]|[./]\d))*+"
+#: How card numbers are usually written; such a part of neighbouring numbers is taken first.
 CARD_LAYOUT = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})[ -]?$"
 
 
@@ -89,8 +92,12 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
-def _card(text: Column, key: str) -> Column:
-    """The card number in a run of digits, which may have other numbers beside it."""
+def _cards(numbers: Column, key: str) -> Column:
+    """Neighbouring numbers with each card number among them replaced; null if there is none.
+
+    Numbers in a usual card layout are looked for first, other groupings only
+    where no such one is valid.
+    """
 
     def changed(run: Column) -> Column:
         digits = F.translate(run, " -", "")
@@ -98,25 +105,29 @@ def _card(text: Column, key: str) -> Column:
         whole = let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
         return let(whole, lambda new: in_format(run, new))
 
-    def replaced(groups: Column) -> Column:
-        n = F.size(groups)
-        joined = lambda start, end: F.array_join(F.slice(groups, start, end - start + 1), "")
+    def replaced(groups: Column, wanted) -> Column:
+        def valid(card: Column) -> Column:
+            digits = F.translate(card["run"], " -", "")
+            return F.length(digits).between(13, 19) & wanted(card["run"]) & (luhn_sum(digits) % 10 == 0)
 
-        def ranked(start: Column, end: Column) -> Column:
-            return let(
-                joined(start, end),
-                lambda run: F.struct(
-                    (~run.rlike(CARD_LAYOUT)).alias("odd"), (-F.length(F.translate(run, " -", ""))).alias("less"),
-                    start.alias("start"), end.alias("end"), run.alias("run"),
-                ),
-            )
+        def longest_from(start: Column) -> Column:
+            # A card number has at most 19 digits, and so at most as many groups.
+            ends = F.sequence(F.least(start + 18, F.size(groups)), start, F.lit(-1))
+            runs = F.transform(ends, lambda end: F.struct(end.alias("end"), F.array_join(F.slice(groups, start, end - start + 1), "").alias("run")))
+            return F.struct(start.alias("start"), F.get(F.filter(runs, valid), F.lit(0)).alias("card"))
 
-        runs = F.flatten(F.transform(F.sequence(F.lit(1), n), lambda i: F.transform(F.sequence(i, n), lambda j: ranked(i, j))))
-        valid = F.filter(runs, lambda r: (r["less"] <= -13) & (luhn_sum(F.translate(r["run"], " -", "")) % 10 == 0))
-        put = lambda r: F.concat(joined(F.lit(1), r["start"] - 1), changed(r["run"]), joined(r["end"] + 1, n))
-        return let(F.get(F.array_sort(valid), F.lit(0)), lambda r: F.when(r.isNotNull(), put(r)))
+        def step(done: Column, at: Column) -> tuple[Column, Column]:
+            taken, card = at["start"] <= done, at["card"]
+            text = F.when(taken, "").when(card.isNotNull(), changed(card["run"])).otherwise(F.get(groups, at["start"] - 1))
+            return F.when(~taken & card.isNotNull(), card["end"]).otherwise(done), text
 
-    return let(F.split(text, "(?<=[ -])"), replaced)
+        found = F.transform(F.sequence(F.lit(1), F.size(groups)), longest_from)
+        return let(found, lambda f: F.when(F.exists(f, lambda at: at["card"].isNotNull()), F.array_join(each_in_turn(f, "string", step), "")))
+
+    return let(
+        F.split(numbers, "(?<=[ -])"),
+        lambda groups: F.coalesce(replaced(groups, lambda run: run.rlike(CARD_LAYOUT)), replaced(groups, lambda run: F.lit(True))),
+    )
 
 
 def _address(text: Column, key: str) -> Column:
@@ -130,26 +141,31 @@ def _address(text: Column, key: str) -> Column:
 
 
 def _date(text: Column, key: str) -> Column:
+    """The date's pseudonym, the same in every format.
+
+    Days above 12 and other days are permuted among themselves, so that a date
+    which can only be read month first stays one.
+    """
     first = F.lit(FIRST_DAY).cast("date")
+    is_late = lambda d: F.dayofmonth(F.date_add(first, d.cast("int"))) > 12
     permuted = lambda d: feistel(d.cast("long"), *DAYS, key, "date")
 
-    def late(d: Column) -> Column:
-        """Permuted until the day is above 12 again, so that the result, too, can only be read month first."""
-        is_late = lambda new: F.dayofmonth(F.date_add(first, new.cast("int"))) > 12
-        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), permuted(d), lambda new, _: F.when(is_late(new), new).otherwise(permuted(new)))
+    def changed(d: Column) -> Column:
+        step = lambda new, _: F.when(is_late(new) == is_late(d), new).otherwise(permuted(new))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), permuted(d), step)
 
-    def fitting(shape: str, change) -> Column:
+    def fitting(shape: str) -> Column:
         day = F.datediff(F.try_to_timestamp(text, F.lit(shape)).cast("date"), first)
-        new = lambda d: F.date_format(F.date_add(first, change(d).cast("int")), shape)
+        new = lambda d: F.date_format(F.date_add(first, changed(d).cast("int")), shape)
         return let(day, lambda d: F.when(d.between(0, DAYS[0] * DAYS[1] - 1), new(d)))
 
     # With slashes the day comes first, unless only the other order gives a date.
     month_first = F.substring(text, 4, 2).cast("int") > 12
     return (
-        F.when(text.rlike(r"^\d{4}-"), fitting("yyyy-MM-dd", permuted))
-        .when(text.contains("/") & month_first, fitting("MM/dd/yyyy", late))
-        .when(text.contains("/"), fitting("dd/MM/yyyy", permuted))
-        .otherwise(fitting("dd.MM.yyyy", permuted))
+        F.when(text.rlike(r"^\d{4}-"), fitting("yyyy-MM-dd"))
+        .when(text.contains("/") & month_first, fitting("MM/dd/yyyy"))
+        .when(text.contains("/"), fitting("dd/MM/yyyy"))
+        .otherwise(fitting("dd.MM.yyyy"))
     )
 
 
@@ -168,33 +184,46 @@ def _email(text: Column, key: str) -> Column:
     return F.concat(F.lit("user-"), F.substring(F.sha2(F.concat(F.lit(f"{key}:email:"), F.lower(text)), 256), 1, 16), F.lit("@example.invalid"))
 
 
+def _with_matches(text: Column, pattern: str, change, rest=lambda gap: gap) -> Column:
+    """``text`` with ``change`` applied to each match of a pattern, and ``rest`` to what lies between."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
+    joined = F.transform(parts, lambda p: F.concat(rest(p["gap"]), F.when(p["found"].isNull(), "").otherwise(F.coalesce(change(p["found"]), p["found"]))))
+    return F.array_join(joined, "")
+
+
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", found_col: str | None = None) -> DataFrame:
-    """``docs`` with personal data in every whole text replaced; ``found_col`` adds how many of each kind.
+    """``docs`` with personal data in every whole text replaced.
 
     Kinds are e-mail addresses, internet addresses, dates, phone numbers, social
-    security and card numbers.  What looks like one but isn't valid stays, as
-    does all other text.  An e-mail address has no fixed format to permute, so
-    it becomes a keyed digest.  Null texts stay null.
+    security and card numbers.  Card numbers are looked for last, in the text
+    between all others.  What looks like one but isn't valid stays, as does all
+    other text.  An e-mail address has no fixed format to permute, so it becomes
+    a keyed digest.  ``found_col`` adds how many places were tried; it replaces
+    an input column of that name.
+
+    Null texts stay null and count 0 places.  Repeated rows stay repeated and get
+    equal results; an empty table gives an empty one.
     """
     text = F.col(text_col)
 
     def replaced(found: Column) -> Column:
         kind = lambda name: found.rlike(f"^(?:{KINDS[name]})$")
         social = let(permuted_digits(F.translate(found, "-", ""), key, "social"), lambda new: in_format(found, new))
-        new = (
+        return (
             F.when(found.contains("@"), _email(found, key))
             .when(kind("address"), _address(found, key))
             .when(kind("date"), _date(found, key))
             .when(kind("social"), social)
-            .when(kind("phone"), _phone(found, key))
-            .otherwise(_card(found, key))
+            .otherwise(_phone(found, key))
         )
-        return F.coalesce(new, found)
-
-    gaps = F.split(text, ANY, -1)
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    parts = F.arrays_zip(gaps.alias("gap"), F.transform(found, replaced).alias("new"))
-    joined = F.array_join(F.transform(parts, lambda p: F.concat(p["gap"], F.coalesce(p["new"], F.lit("")))), "")
-    new = F.when(text.rlike(r"[0-9@]") & text.rlike(ANY), joined).otherwise(text)
-    out = docs.withColumn(found_col, F.coalesce(F.size(found), F.lit(0))) if found_col else docs
-    return out.withColumn(text_col, new)
+
+    def with_cards(gap: Column) -> Column:
+        return F.when(gap.rlike(NUMBERS), _with_matches(gap, NUMBERS, lambda numbers: _cards(numbers, key))).otherwise(gap)
+
+    new = F.when(text.rlike(f"{ANY}|{NUMBERS}"), _with_matches(text, ANY, replaced, with_cards)).otherwise(text)
+    if found_col:
+        count = lambda t, pattern: F.size(F.regexp_extract_all(t, F.lit(pattern), F.lit(0)))
+        cards = F.aggregate(F.split(text, ANY, -1), F.lit(0), lambda n, gap: n + count(gap, NUMBERS))
+        docs = docs.withColumn(found_col, F.coalesce(count(text, ANY) + cards, F.lit(0)))
+    return docs.withColumn(text_col, new)
