@@ -221,9 +221,11 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", found_col: s
     def with_cards(gap: Column) -> Column:
         return F.when(gap.rlike(NUMBERS), _with_matches(gap, NUMBERS, lambda numbers: _cards(numbers, key))).otherwise(gap)
 
-    new = F.when(text.rlike(f"{ANY}|{NUMBERS}"), _with_matches(text, ANY, replaced, with_cards)).otherwise(text)
+    # Most texts hold no digit and no @, and are never searched further.
+    may_hold = text.rlike("[0-9@]")
+    new = F.when(may_hold & text.rlike(f"{ANY}|{NUMBERS}"), _with_matches(text, ANY, replaced, with_cards)).otherwise(text)
     if found_col:
         count = lambda t, pattern: F.size(F.regexp_extract_all(t, F.lit(pattern), F.lit(0)))
         cards = F.aggregate(F.split(text, ANY, -1), F.lit(0), lambda n, gap: n + count(gap, NUMBERS))
-        docs = docs.withColumn(found_col, F.coalesce(count(text, ANY) + cards, F.lit(0)))
+        docs = docs.withColumn(found_col, F.coalesce(F.when(may_hold, count(text, ANY) + cards), F.lit(0)))
     return docs.withColumn(text_col, new)
