@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairforge.operators.embedding import HashingEncoder, embed_texts
+from pairforge.operators.pivot_pairs import blocks_in_reach, pivot_similar_pairs
 from pairforge.operators.semantic_dedup import keep_dissimilar
 from pairforge.operators.similarity import (
     NoProgressError,
@@ -93,6 +94,29 @@ def test_exact_pairs_and_greedy_match_brute_force(spark):
     assert kept != {r[0] for r in rows} - {b for _, b in _brute_pairs(rows, 0.92)}
 
 
+@pytest.mark.parametrize(("block_rows", "pivots", "threshold"), [(20, 64, 0.92), (7, 3, 0.8), (5000, 1024, 0.92), (50, 30, -0.5)])
+def test_pivot_pairs_match_brute_force(spark, block_rows, pivots, threshold):
+    # a hot vector, a zero one and lengths other than one, beside the clusters
+    vecs = [*_clustered(200), *[_clustered(1)[0]] * 40, np.zeros(16), _clustered(2)[1] * 1.5, _clustered(3)[2] * 0.5]
+    df, rows = _frame(spark, vecs)
+    odd = spark.createDataFrame([(1, T0, None), (2, T0, [float("nan")] * 16)], df.schema)
+    for small_rows in (0, 1000):
+        pairs = pivot_similar_pairs(df.unionByName(odd), threshold, block_rows, pivots, small_rows)
+        got = [(r["earlier_id"], r["later_id"]) for r in pairs.collect()]
+        assert len(got) == len(set(got)) and set(got) == _brute_pairs(rows, threshold)
+
+
+def test_pivots_rule_out_most_comparisons(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((50, 64))
+    vecs = [v / np.linalg.norm(v) for v in centres[np.arange(4000) % 50] + rng.standard_normal((4000, 64)) * 0.1]
+    df, _ = _frame(spark, vecs)
+    dealt = blocks_in_reach(df, 0.92, block_rows=100, most_pivots=400).groupBy("__lo", "__hi")
+    sides = dealt.agg(F.count_if(F.col("__block") == F.col("__lo")).alias("a"), F.count_if(F.col("__block") == F.col("__hi")).alias("b"))
+    assert sides.agg(F.sum(F.col("a") * F.col("b"))).first()[0] < 4000 * 4000 / 2 / 5
+    assert pivot_similar_pairs(df.limit(0)).count() == pivot_similar_pairs(df.limit(0), small_rows=-1).count() == 0
+
+
 @pytest.mark.parametrize("block", [7, 50, 8192])
 def test_semantic_dedup_follows_the_sequential_rule(spark, block):
     df, rows = _frame(spark, _clustered())
