@@ -127,10 +127,11 @@ def nearest_vectors(
     ``is_query`` is a condition on the columns of ``vectors``.  A query's own
     row is no candidate, but other rows are, also those that repeat it.  Ties
     go to smaller ids.  Null, zero and non-finite vectors and null ids take no
-    part; all others must have one length.  With fewer than ``k`` candidates
-    all are returned.
+    part.  A vector shorter than others counts as if zeros followed.  With fewer
+    than ``k`` candidates all are returned; an empty table gives an empty result.
     """
     source = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    width = source.agg(F.max(F.size("vector"))).first()[0] or 0
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         uid = TaskContext.get().partitionId() << 40
@@ -138,7 +139,7 @@ def nearest_vectors(
             found = [usable(v) for v in pdf["vector"]]
             at = [i for i, v in enumerate(found) if v is not None and not pd.isna(pdf["id"].iloc[i])]
             if at:
-                scaled = unit(np.stack([found[i] for i in at]))
+                scaled = unit(np.stack([np.pad(found[i], (0, width - len(found[i]))) for i in at]))
                 yield pd.DataFrame({
                     "uid": np.arange(uid, uid + len(at)), "id": pdf["id"].iloc[at].astype("int64").to_numpy(), "asks": pdf["asks"].iloc[at].to_numpy(),
                     "vector": [v.tobytes() for v in scaled], "keys": list(curve_keys(scaled)),

@@ -58,6 +58,13 @@ def test_vectors_match_brute_force(spark):
         assert [near[q, k] for k in range(1, 6)] == ids[np.lexsort((ids, -scores))[:5]].tolist()
 
 
+def test_nearest_of_vectors_of_different_lengths(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.1, 0.0]), (2, [1.0]), (3, [0.0, 0.0, 1.0]), (4, None), (5, [])], "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [2, 1, 3] and got[0]["score"] == 1.0
+    assert nearest_vectors(table.limit(0), F.col("vec_id") == 0).collect() == []
+
+
 def test_automaton_allows_few_edits():
     find = LexiconAutomaton(["stupid", "scum"], ["vequ"]).distance
     assert [find(w) for w in ("stupid", "stpid", "stoopid", "scum", "scam", "vequabc", "veqabc", "")] == [0, 1, -1, 0, -1, 0, -1, -1]
