@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from pairforge.operators.similarity import (
     greedy_keep,
     lsh_similar_pairs,
 )
+from pairforge.session import checkpoint_root
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -217,3 +220,11 @@ def test_scoped_lsh_pairs_use_each_group_threshold(spark):
     for g, t in ((0, 0.99), (1, 0.9)):
         want |= _brute_pairs([(r[0], r[1], r[2]) for r in rows if r[3] == g], t)
     assert got <= want and len(got) >= 0.9 * len(want)
+
+
+def test_large_buckets_are_compared_in_parts(spark):
+    df, rows = _frame(spark, [*_clustered(60), *[_clustered(1)[0]] * 200])
+    found = [(r["earlier_id"], r["later_id"]) for r in lsh_similar_pairs(df, 0.92, bucket_rows=30).collect()]
+    assert len(found) == len(set(found)) and set(found) <= _brute_pairs(rows, 0.92)
+    assert {(a, b) for a, b in _brute_pairs(rows, 0.92) if min(a, b) >= 160} <= set(found)
+    assert set(found) == {(r["earlier_id"], r["later_id"]) for r in lsh_similar_pairs(df, 0.92).collect()}
