@@ -228,3 +228,9 @@ def test_large_buckets_are_compared_in_parts(spark):
     assert len(found) == len(set(found)) and set(found) <= _brute_pairs(rows, 0.92)
     assert {(a, b) for a, b in _brute_pairs(rows, 0.92) if min(a, b) >= 160} <= set(found)
     assert set(found) == {(r["earlier_id"], r["later_id"]) for r in lsh_similar_pairs(df, 0.92).collect()}
+
+
+def test_approximate_search_writes_no_candidates(spark):
+    df, _ = _frame(spark, _clustered(50))
+    plan = lsh_similar_pairs(df, 0.92)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
