@@ -234,3 +234,14 @@ def test_approximate_search_writes_no_candidates(spark):
     df, _ = _frame(spark, _clustered(50))
     plan = lsh_similar_pairs(df, 0.92)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+def test_vectors_without_clusters_are_copied_a_few_times_only(spark):
+    from pairforge.operators.pivot_pairs import dealt_vectors, rows_of_block
+
+    vecs = np.random.default_rng(7).standard_normal((9000, 8))
+    df, _ = _frame(spark, vecs / np.linalg.norm(vecs, axis=1)[:, None])
+    assert dealt_vectors(df, 0.2, small_rows=0).count() <= 4 * 9000
+    # Blocks grow with the rows, up to what a task can hold.
+    assert [rows_of_block(n, 32) for n in (100_000, 1_600_000)] == [6250, 100_000]
+    assert rows_of_block(10**9, 32) * 32 <= 1 << 23
