@@ -236,6 +236,19 @@ def test_approximate_search_writes_no_candidates(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_recall_counts_pairs_where_they_are_found(spark, tmp_path):
+    from pairforge.plans.similarity import embedding_recall
+
+    df, rows = _frame(spark, _clustered(200))
+    df.select(F.col("id").alias("response_id"), "vec").write.parquet(f"{tmp_path}/response_vectors.parquet")
+    report = embedding_recall(spark, str(tmp_path))
+    assert "earlier_id" not in report._jdf.queryExecution().executedPlan().toString()
+    above = [len(_brute_pairs(rows, t)) for t in (0.8, 0.85, 0.92, 0.99)] + [0]
+    want = dict(zip(("0.8-0.85", "0.85-0.92", "0.92-0.99", "0.99-1"), (a - b for a, b in zip(above, above[1:]))))
+    got = report.collect()
+    assert len(got) == 12 and all(r["exact_pairs"] == want[r["similarity_range"]] >= r["found_pairs"] for r in got)
+
+
 def test_vectors_without_clusters_are_copied_a_few_times_only(spark):
     from pairforge.operators.pivot_pairs import dealt_vectors, rows_of_block
 
