@@ -258,3 +258,16 @@ def test_vectors_without_clusters_are_copied_a_few_times_only(spark):
     # Blocks grow with the rows, up to what a task can hold.
     assert [rows_of_block(n, 32) for n in (100_000, 1_600_000)] == [6250, 100_000]
     assert rows_of_block(10**9, 32) * 32 <= 1 << 23
+
+
+def test_single_precision_loses_no_pair_at_the_threshold():
+    from pairforge.operators.similarity import close_pairs, close_to_any
+
+    vecs = np.stack(_clustered(400))
+    products = np.triu(vecs @ vecs.T, 1)
+    for threshold in np.sort(products[products > 0.9])[:: products.size // 4000]:
+        # Just below and just above a product that occurs.
+        for t in (threshold - 1e-12, threshold + 1e-12):
+            got = {(i, j) for ii, jj, _ in close_pairs(vecs, vecs, t, True) for i, j in zip(ii, jj)}
+            assert got == set(zip(*np.nonzero(products > t)))
+            assert (close_to_any(vecs[:100], vecs[100:], t) == (products[:100, 100:] > t).any(axis=1)).all()
