@@ -1,11 +1,11 @@
 """Exact semantic dedup without a table of similar pairs.
 
 The rule is sequential: a row stays unless an earlier row that stayed is too
-similar.  Rows are cut into blocks in their order.  The first block is walked
-through in one task, and what it keeps is held against all later rows, which
-are spread over the cluster; those too similar go for good.  Then the next block
-that still has rows follows.  A row is compared only with rows that stay, so
-many near-equal rows cost about one comparison each.
+similar.  Rows are cut into blocks in their order.  For each block, the rows kept
+before it are spread over the cluster and tell which of the block's rows are too
+similar to them; the others are then walked through in one task.  Every row is
+written once and compared only with rows that stay, so disk grows with the rows
+and many near-equal rows cost about one comparison each with what is kept.
 """
 
 from __future__ import annotations
@@ -14,29 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairforge.operators.ordering import with_position
-from pairforge.operators.similarity import order_key
-from pairforge.session import work_dir
+from pairforge.operators.similarity import close_to_any, matrix, order_key
+from pairforge.session import materialise, work_dir
 
-#: Rows of a block, and so the most that are walked through in one task or held in memory by all.
-BLOCK = 8192
+#: Numbers in the vectors of a block, and so the most that one task walks through or all hold in memory.
+BLOCK_VALUES = 1 << 21
 #: Rows of a block that are compared with each other at a time.
-WALKED = 256
-#: Rows whose similarities to a block are computed at a time.
-SLICE = 1024
-
-
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.stack(vectors.to_numpy()).astype(np.float64)
-
+WALKED = 1024
 
 def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
     """The rows of one scope that stay, by the sequential rule."""
     pdf = pdf.sort_values("place")
-    vectors, threshold = _matrix(pdf["vec"]), float(pdf["threshold"].iloc[0])
+    vectors, threshold = matrix(pdf["vec"]), float(pdf["threshold"].iloc[0])
     left, kept = np.arange(len(pdf)), []
     while len(left):
         some, left = left[:WALKED], left[WALKED:]
@@ -47,53 +40,55 @@ def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
                 stays.append(some[i])
                 dropped |= similar[i]
         kept.extend(stays)
-        left = left[~(vectors[left] @ vectors[stays].T > threshold).any(axis=1)]
+        left = left[~close_to_any(vectors[left], vectors[stays], threshold)]
     return pdf.iloc[kept]
 
 
 def keep_dissimilar(
-    vectors: DataFrame, threshold: float | str = 0.92, scope: str | None = None, block: int = BLOCK
+    vectors: DataFrame, threshold: float | str = 0.92, scope: str | None = None, block: int | None = None
 ) -> DataFrame:
     """Ids of the rows that stay when each is dropped if its dot product with an earlier kept one is above ``threshold``.
 
     ``vectors`` has a unique ``id``, ``ts`` and ``vec``; rows are taken by
     time, missing ones last, then by id.  With ``scope`` only rows of equal
     scope are compared, and ``threshold`` may name a column with the scope's own.
+    ``block`` rows are decided at a time, by default as many as memory allows.
     """
     spark = vectors.sparkSession
     work = work_dir(spark, "semantic-dedup")
     own = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
     rows = vectors.select("id", order_key()["t"].alias("t"), (F.col(scope) if scope else F.lit(0)).alias("scope"), own.cast("double").alias("threshold"), "vec")
-    rows = with_position(rows, ["t", "id"], position_col="place", id_cols=["id"]).drop("t")
-    rows = rows.withColumn("block", F.floor(F.col("place") / block))
-    schema = rows.schema
+    rows = materialise(rows, "semantic-rows")
+    n, dim = rows.agg(F.count(F.lit(1)), F.max(F.size("vec"))).first()
+    if not n:
+        return vectors.select("id").limit(0)
+    block = block or max(4096, BLOCK_VALUES // max(dim, 1))
+    placed = with_position(rows, ["t", "id"], position_col="place", id_cols=["id"]).drop("t")
+    schema = placed.select("id", "scope", "threshold", "vec", "place").schema
+    placed.withColumn("block", F.floor(F.col("place") / block)).repartition("block").write.partitionBy("block").parquet(f"{work}/rows")
 
-    def write(df: DataFrame, name: str) -> tuple[DataFrame, int | None]:
-        """The written rows and their first block, None if there are none."""
-        seen = Observation()
-        df.observe(seen, F.min("block").alias("first")).write.parquet(f"{work}/{name}")
-        return spark.read.schema(schema).parquet(f"{work}/{name}"), seen.get["first"]
-
-    left, first = write(rows, "rows")
     kept = []
-    while first is not None:
-        path = f"{work}/kept-{first}"
-        left.filter(F.col("block") == first).groupBy("scope").applyInPandas(_walk, schema).write.parquet(path)
+    for number in range(-(-n // block)):
+        some = spark.read.schema(schema).parquet(f"{work}/rows/block={number}")
+        if kept:
+            # One block of vectors.
+            asked = spark.sparkContext.broadcast({
+                s: (part["place"].to_numpy(), matrix(part["vec"]), float(part["threshold"].iloc[0]))
+                for s, part in some.toPandas().groupby("scope")
+            })
+
+            def too_similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                for pdf in batches:
+                    for group, part in pdf.groupby("scope"):
+                        if group in asked.value:
+                            places, held, limit = asked.value[group]
+                            yield pd.DataFrame({"place": places[close_to_any(held, matrix(part["vec"]), limit)]})
+
+            before = spark.read.schema(schema).parquet(*kept).select("scope", "vec")
+            some = some.join(before.mapInPandas(too_similar, "place long").distinct(), "place", "left_anti").select(*schema.names)
+        path = f"{work}/kept-{number}"
+        stays = some.groupBy("scope").applyInPandas(_walk, schema)
+        # In several files, so that all cores can read them.
+        stays.repartition(spark.sparkContext.defaultParallelism).write.parquet(path)
         kept.append(path)
-        # At most one block of vectors.
-        held = spark.read.schema(schema).parquet(path).select("scope", "vec").toPandas()
-        near = spark.sparkContext.broadcast({s: _matrix(part["vec"]) for s, part in held.groupby("scope")})
-
-        def dissimilar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for pdf in batches:
-                for group, part in pdf.groupby("scope"):
-                    if group not in near.value:
-                        yield part
-                        continue
-                    for at in range(0, len(part), SLICE):
-                        some = part.iloc[at : at + SLICE]
-                        products = _matrix(some["vec"]) @ near.value[group].T
-                        yield some[~(products > some["threshold"].to_numpy()[:, None]).any(axis=1)]
-
-        left, first = write(left.filter(F.col("block") > first).mapInPandas(dissimilar, schema), f"after-{first}")
-    return spark.read.schema(schema).parquet(*kept).select("id") if kept else vectors.select("id").limit(0)
+    return spark.read.schema(schema).parquet(*kept).select("id")

@@ -271,3 +271,19 @@ def test_single_precision_loses_no_pair_at_the_threshold():
             got = {(i, j) for ii, jj, _ in close_pairs(vecs, vecs, t, True) for i, j in zip(ii, jj)}
             assert got == set(zip(*np.nonzero(products > t)))
             assert (close_to_any(vecs[:100], vecs[100:], t) == (products[:100, 100:] > t).any(axis=1)).all()
+
+
+def _rows_written(spark, purpose, job):
+    """What ``job`` returns, and the rows that it wrote into working folders of that purpose."""
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob(f"{purpose}-*"))
+    done = job()
+    new = set(root.glob(f"{purpose}-*")) - before
+    return done, sum(pq.ParquetFile(f).metadata.num_rows for folder in new for f in folder.rglob("*.parquet"))
+
+
+def test_semantic_dedup_writes_each_row_once(spark):
+    df, _ = _frame(spark, np.eye(120))
+    kept, written = _rows_written(spark, "semantic-dedup", lambda: keep_dissimilar(df, 0.92, block=10).count())
+    # Once in its block, once as kept.
+    assert kept == 120 and written == 240
