@@ -287,3 +287,10 @@ def test_semantic_dedup_writes_each_row_once(spark):
     kept, written = _rows_written(spark, "semantic-dedup", lambda: keep_dissimilar(df, 0.92, block=10).count())
     # Once in its block, once as kept.
     assert kept == 120 and written == 240
+
+
+def test_semantic_dedup_within_groups_writes_each_row_once(spark):
+    df, _ = _frame(spark, np.eye(90))
+    grouped = df.withColumn("g", F.col("id") % 3).withColumn("t", F.lit(0.9))
+    kept, written = _rows_written(spark, "semantic-dedup", lambda: keep_dissimilar(grouped, "t", "g", 10).count())
+    assert kept == 90 and written == 180
