@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +48,23 @@ class AnswerLedger:
         """
         earlier = self.answers()
         missing = requests if earlier is None else requests.join(earlier.select(*REQUEST_KEY), list(REQUEST_KEY), "left_anti")
-        todo = new_folder(self.spark, f"{self.root}-todo")
-        places = with_position(missing.select(*REQUEST_KEY), list(REQUEST_KEY), position_col="place")
-        wave = F.floor(F.col("place") / (concurrent_calls * chunk)).alias("wave")
-        missing.join(places.select(*REQUEST_KEY, wave), list(REQUEST_KEY)).write.partitionBy("wave").parquet(todo)
-        waves = self.spark.read.schema("wave long").parquet(todo).agg(F.max("wave")).first()[0]
-        asked = missing.schema
-        for n in range(0 if waves is None else waves + 1):
-            part = self.spark.read.schema(asked).parquet(f"{todo}/wave={n}")
+        for part in self._waves(missing, concurrent_calls * chunk):
             answered = generate(part, backend_factory, concurrent_calls=concurrent_calls, sleep=sleep).drop("messages")
             answered.write.parquet(f"{self.root}/{uuid.uuid4().hex}")
         found = self.answers()
         if found is None:
             return generate(requests.limit(0), backend_factory).drop("messages")
         return found.join(requests.select(*REQUEST_KEY), list(REQUEST_KEY), "left_semi")
+
+    def _waves(self, missing: DataFrame, size: int) -> Iterator[DataFrame]:
+        """``missing`` in parts of ``size`` requests; what fits one wave is neither ranked nor written first."""
+        n = missing.count()
+        if n <= size:
+            yield from [missing] if n else []
+            return
+        todo = new_folder(self.spark, f"{self.root}-todo")
+        places = with_position(missing.select(*REQUEST_KEY), list(REQUEST_KEY), position_col="place")
+        wave = F.floor(F.col("place") / size).alias("wave")
+        missing.join(places.select(*REQUEST_KEY, wave), list(REQUEST_KEY)).write.partitionBy("wave").parquet(todo)
+        for number in range(-(-n // size)):
+            yield self.spark.read.schema(missing.schema).parquet(f"{todo}/wave={number}")

@@ -111,7 +111,7 @@ def keep_answers(
     # Copies compete in plan order, so the position stands in for the time of commit.
     ordered = raw.withColumn("committed_at", F.timestamp_micros("position"))
     kept = dedup_by_strategy(ordered, experiments, vectors, own_rules=True)
-    return materialise(_as_pairs(raw.join(kept.select("response_id"), "response_id", "left_semi")), "kept-answers")
+    return _as_pairs(raw.join(kept.select("response_id"), "response_id", "left_semi"))
 
 
 def _as_pairs(responses: DataFrame) -> DataFrame:

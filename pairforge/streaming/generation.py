@@ -29,11 +29,11 @@ from pairforge.streaming.sources import run_available
 
 def batch_manifest(lines: DataFrame, seeds: DataFrame, answered: DataFrame) -> DataFrame:
     """(file_name, seeds, requests) of every file in a micro-batch, files without seeds included."""
-    taken = seeds.groupBy("file_name").agg(F.count(F.lit(1)).alias("seeds"))
     of_seed = answered.groupBy("seed_line_id").agg(F.count(F.lit(1)).alias("requests"))
-    asked = seeds.join(of_seed, "seed_line_id").groupBy("file_name").agg(F.sum("requests").alias("requests"))
-    files = lines.select("file_name").distinct().join(taken, "file_name", "left").join(asked, "file_name", "left")
-    return files.fillna(0, ["seeds", "requests"])
+    taken = seeds.join(of_seed, "seed_line_id", "left").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("seeds"), F.sum("requests").alias("requests")
+    )
+    return lines.select("file_name").distinct().join(taken, "file_name", "left").fillna(0, ["seeds", "requests"])
 
 
 def run_incremental_generation(
@@ -57,7 +57,8 @@ def run_incremental_generation(
     ``run_id`` is noted in the commit log.
     """
     experiments = read_table(spark, data_dir, "experiments")
-    prior = completed_by_experiment(stored_pairs(spark, data_dir))
+    # Every micro-batch asks for these: computed once.
+    prior = materialise(completed_by_experiment(stored_pairs(spark, data_dir)), "completed-seeds")
     setups = runnable(read_setups(spark, data_dir)) if setups is None else setups
 
     def batch(df: DataFrame, batch_id: int) -> None:

@@ -54,6 +54,17 @@ def test_a_restart_asks_only_for_missing_answers(spark):
     assert again.count() == 20
 
 
+def test_requests_of_one_wave_are_not_written_before_they_are_asked(spark):
+    rows = [(i, 0, [("user", f"question {i}")]) for i in range(5)]
+    requests = spark.createDataFrame(rows, "seed_line_id long, sample_idx int, messages array<struct<role:string,content:string>>")
+    root = tempfile.mkdtemp(prefix="ledger-")
+    ledger = AnswerLedger(spark, f"{root}/answers")
+    assert ledger.answer(requests, Teacher, concurrent_calls=2, chunk=3).count() == 5
+    assert os.listdir(root) == ["answers"] and len(os.listdir(f"{root}/answers")) == 1
+    assert ledger.answer(requests, Teacher, concurrent_calls=2, chunk=3).count() == 5
+    assert len(os.listdir(f"{root}/answers")) == 1
+
+
 class DyingStore(PairStore):
     """Loses its process before or after a commit is written."""
 
