@@ -28,7 +28,7 @@ WALKED = 1024
 
 def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
     """The rows of one scope that stay, by the sequential rule."""
-    pdf = pdf.sort_values("place")
+    pdf = pdf.sort_values("place" if "place" in pdf else ["t", "id"])
     vectors, threshold = matrix(pdf["vec"]), float(pdf["threshold"].iloc[0])
     left, kept = np.arange(len(pdf)), []
     while len(left):
@@ -55,7 +55,6 @@ def keep_dissimilar(
     ``block`` rows are decided at a time, by default as many as memory allows.
     """
     spark = vectors.sparkSession
-    work = work_dir(spark, "semantic-dedup")
     own = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
     rows = vectors.select("id", order_key()["t"].alias("t"), (F.col(scope) if scope else F.lit(0)).alias("scope"), own.cast("double").alias("threshold"), "vec")
     rows = materialise(rows, "semantic-rows")
@@ -63,6 +62,10 @@ def keep_dissimilar(
     if not n:
         return vectors.select("id").limit(0)
     block = block or max(4096, BLOCK_VALUES // max(dim, 1))
+    if n <= block:
+        # One block needs no places and nothing to hold it against.
+        return rows.groupBy("scope").applyInPandas(_walk, rows.schema).select("id")
+    work = work_dir(spark, "semantic-dedup")
     placed = with_position(rows, ["t", "id"], position_col="place", id_cols=["id"]).drop("t")
     schema = placed.select("id", "scope", "threshold", "vec", "place").schema
     placed.withColumn("block", F.floor(F.col("place") / block)).repartition("block").write.partitionBy("block").parquet(f"{work}/rows")

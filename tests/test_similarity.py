@@ -294,3 +294,9 @@ def test_semantic_dedup_within_groups_writes_each_row_once(spark):
     grouped = df.withColumn("g", F.col("id") % 3).withColumn("t", F.lit(0.9))
     kept, written = _rows_written(spark, "semantic-dedup", lambda: keep_dissimilar(grouped, "t", "g", 10).count())
     assert kept == 90 and written == 180
+
+
+def test_semantic_dedup_of_one_block_writes_no_blocks(spark):
+    df, rows = _frame(spark, _clustered(200))
+    kept, written = _rows_written(spark, "semantic-dedup", lambda: {r["id"] for r in keep_dissimilar(df, 0.92).collect()})
+    assert written == 0 and kept == _greedy(rows, _brute_pairs(rows, 0.92))
