@@ -236,6 +236,12 @@ def test_approximate_search_writes_no_candidates(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_approximate_search_copies_no_vector_for_each_band(spark):
+    df, _ = _frame(spark, _clustered(50))
+    plan = lsh_similar_pairs(df, 0.92)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_recall_counts_pairs_where_they_are_found(spark, tmp_path):
     from pairforge.plans.similarity import embedding_recall
 
