@@ -242,6 +242,15 @@ def test_approximate_search_copies_no_vector_for_each_band(spark):
     assert "CartesianProduct" in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("small_rows", [0, 1000])
+def test_exact_search_copies_no_vector_for_each_pair_of_blocks(spark, small_rows):
+    df, rows = _frame(spark, _clustered(200))
+    found, written = _rows_written(spark, "vector-blocks", lambda: pivot_similar_pairs(df, 0.92, 20, small_rows=small_rows))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    # One row for each block.
+    assert written <= 20 and {(r["earlier_id"], r["later_id"]) for r in found.collect()} == _brute_pairs(rows, 0.92)
+
+
 def test_recall_counts_pairs_where_they_are_found(spark, tmp_path):
     from pairforge.plans.similarity import embedding_recall
 
