@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairforge.operators.embedding import HashingEncoder, embed_texts
-from pairforge.operators.pivot_pairs import blocks_in_reach, pivot_similar_pairs
+from pairforge.operators.pivot_pairs import blocks_in_reach, pivot_links, pivot_similar_pairs
 from pairforge.operators.semantic_dedup import keep_dissimilar
 from pairforge.operators.similarity import (
     NoProgressError,
@@ -315,3 +315,38 @@ def test_semantic_dedup_of_one_block_writes_no_blocks(spark):
     df, rows = _frame(spark, _clustered(200))
     kept, written = _rows_written(spark, "semantic-dedup", lambda: {r["id"] for r in keep_dissimilar(df, 0.92).collect()})
     assert written == 0 and kept == _greedy(rows, _brute_pairs(rows, 0.92))
+
+
+def _first_of_group(rows, pairs):
+    """The first row, in order, that chains of pairs lead to from each row."""
+    order, first = _order(rows), {r[0]: r[0] for r in rows}
+    moved = True
+    while moved:
+        moved = False
+        for a, b in pairs:
+            low = min(first[a], first[b], key=order.get)
+            moved |= first[a] != low or first[b] != low
+            first[a] = first[b] = low
+    return first
+
+
+def test_clusters_of_near_copies_are_found_without_writing_all_pairs(spark, tmp_path):
+    from pairforge.plans.similarity import similar_components
+
+    df, rows = _frame(spark, [*_clustered(60), *[_clustered(1)[0]] * 200])
+    df.select(F.col("id").alias("response_id"), "vec").write.parquet(f"{tmp_path}/response_vectors.parquet")
+    df.select(F.col("id").alias("response_id"), F.col("ts").alias("committed_at")).write.parquet(f"{tmp_path}/responses.parquet")
+    found, written = _rows_written(spark, "components", lambda: similar_components(spark, str(tmp_path)).collect())
+    pairs = _brute_pairs(rows, 0.92)
+    assert {r["response_id"]: r["component_id"] for r in found} == _first_of_group(rows, pairs)
+    # Links, and each row's label in every round.
+    assert len(pairs) > 19_000 and written < 10 * len(rows)
+
+
+@pytest.mark.parametrize("small_rows", [0, 1000])
+def test_links_between_blocks_join_what_similar_pairs_join(spark, small_rows):
+    df, rows = _frame(spark, _clustered(200))
+    links = pivot_links(df, 0.92, 20, small_rows=small_rows)
+    found = {r["id"]: r["component_id"] for r in connected_components(df, links).collect()}
+    assert found == _first_of_group(rows, _brute_pairs(rows, 0.92))
+    assert pivot_links(df.limit(0), small_rows=small_rows).count() == 0
