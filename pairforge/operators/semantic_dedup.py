@@ -3,8 +3,9 @@
 The rule is sequential: a row stays unless an earlier row that stayed is too
 similar.  Rows are cut into blocks in their order.  For each block, the rows kept
 before it are spread over the cluster and tell which of the block's rows are too
-similar to them; the others are then walked through in one task.  Every row is
-written once and compared only with rows that stay, so disk grows with the rows
+similar to them, and the block's rows are searched in parallel for those without a
+similar one in the block; only the others are then walked through in one task.
+Every row is written once and compared only with rows that stay, so disk grows with the rows
 and many near-equal rows cost about one comparison each with what is kept.
 """
 
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,40 @@ BLOCK_VALUES = 1 << 21
 #: Rows of a block that are compared with each other at a time.
 WALKED = 1024
 
+
+def _without_partner(vectors: np.ndarray, start: int, threshold: float) -> np.ndarray:
+    """Which of the ``WALKED`` rows from ``start`` on have no similar one among all ``vectors``."""
+    some = vectors[start : start + WALKED]
+    similar = some @ some.T > threshold
+    np.fill_diagonal(similar, False)
+    alone = ~similar.any(axis=1)
+    for others in (vectors[:start], vectors[start + WALKED :]):
+        alone[alone] = ~close_to_any(some[alone], others, threshold)
+    return alone
+
+
+def _mark_alone(some: DataFrame, asked: Broadcast) -> DataFrame:
+    """The rows of a block with ``alone``, true for those without a similar one in the block and null for others."""
+    parts = [(scope, start) for scope, (places, _, _) in asked.value.items() for start in range(0, len(places), WALKED)]
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for scope, start in (parts[i] for i in pdf["id"]):
+                places, vectors, limit = asked.value[scope]
+                yield pd.DataFrame({"place": places[start : start + WALKED][_without_partner(vectors, start, limit)]})
+
+    spark = some.sparkSession
+    tasks = max(1, min(len(parts), 4 * spark.sparkContext.defaultParallelism))
+    alone = spark.range(0, len(parts), 1, tasks).mapInPandas(search, "place long")
+    return some.join(alone.withColumn("alone", F.lit(True)), "place", "left")
+
+
 def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The rows of one scope that stay, by the sequential rule."""
+    """The rows of one scope that stay, by the sequential rule; those marked ``alone`` do without being compared."""
     pdf = pdf.sort_values("place" if "place" in pdf else ["t", "id"])
+    alone = pdf.pop("alone").notna().to_numpy() if "alone" in pdf else np.zeros(len(pdf), bool)
     vectors, threshold = matrix(pdf["vec"]), float(pdf["threshold"].iloc[0])
-    left, kept = np.arange(len(pdf)), []
+    left, kept = np.flatnonzero(~alone), [*np.flatnonzero(alone)]
     while len(left):
         some, left = left[:WALKED], left[WALKED:]
         similar = vectors[some] @ vectors[some].T > threshold
@@ -73,12 +104,13 @@ def keep_dissimilar(
     kept = []
     for number in range(-(-n // block)):
         some = spark.read.schema(schema).parquet(f"{work}/rows/block={number}")
+        # One block of vectors.
+        asked = spark.sparkContext.broadcast({
+            s: (part["place"].to_numpy(), matrix(part["vec"]), float(part["threshold"].iloc[0]))
+            for s, part in some.toPandas().groupby("scope")
+        })
+        some = _mark_alone(some, asked)
         if kept:
-            # One block of vectors.
-            asked = spark.sparkContext.broadcast({
-                s: (part["place"].to_numpy(), matrix(part["vec"]), float(part["threshold"].iloc[0]))
-                for s, part in some.toPandas().groupby("scope")
-            })
 
             def too_similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for pdf in batches:
@@ -88,7 +120,7 @@ def keep_dissimilar(
                             yield pd.DataFrame({"place": places[close_to_any(held, matrix(part["vec"]), limit)]})
 
             before = spark.read.schema(schema).parquet(*kept).select("scope", "vec")
-            some = some.join(before.mapInPandas(too_similar, "place long").distinct(), "place", "left_anti").select(*schema.names)
+            some = some.join(before.mapInPandas(too_similar, "place long").distinct(), "place", "left_anti")
         path = f"{work}/kept-{number}"
         stays = some.groupBy("scope").applyInPandas(_walk, schema)
         # In several files, so that all cores can read them.

@@ -350,3 +350,21 @@ def test_links_between_blocks_join_what_similar_pairs_join(spark, small_rows):
     found = {r["id"]: r["component_id"] for r in connected_components(df, links).collect()}
     assert found == _first_of_group(rows, _brute_pairs(rows, 0.92))
     assert pivot_links(df.limit(0), small_rows=small_rows).count() == 0
+
+
+def test_rows_without_a_similar_one_are_found_before_the_walk():
+    import pandas as pd
+
+    from pairforge.operators import semantic_dedup
+
+    vecs = np.random.default_rng(5).standard_normal((2500, 16))
+    vecs /= np.linalg.norm(vecs, axis=1)[:, None]
+    # Partners in one part, and in different ones.
+    vecs[7], vecs[2400] = vecs[3], vecs[1500]
+    similar = vecs @ vecs.T > 0.92
+    np.fill_diagonal(similar, False)
+    got = np.concatenate([semantic_dedup._without_partner(vecs, start, 0.92) for start in range(0, 2500, semantic_dedup.WALKED)])
+    assert (got == ~similar.any(axis=1)).all() and not got[[3, 7, 1500, 2400]].any()
+    # Equal rows: the walk compares only those that aren't marked.
+    rows = pd.DataFrame({"place": range(4), "threshold": 0.92, "vec": [vecs[0]] * 4, "alone": [True, True, None, None]})
+    assert sorted(semantic_dedup._walk(rows)["place"]) == [0, 1, 2]
